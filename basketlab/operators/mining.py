@@ -31,13 +31,17 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from basketlab.operators.baskets import BASKET, CHUNK, ITEM, chunk_thresholds
+from basketlab.operators.ordering import number_rows
 from basketlab.session import join_bounded, materialize, release
 
 ITEMSET = "itemset"
 SUPPORT = "support"
+CODE = "item_code"
 
-# keep(counts, k) -> surviving rows (group..., itemset, support)
-Keep = Callable[[DataFrame, int], DataFrame]
+# keep(counts, k, codes) -> surviving rows (group..., itemset, support). At
+# level 1 itemsets hold item strings and ``codes`` is None; from level 2 on
+# they hold int item codes and ``codes`` maps each item to its code.
+Keep = Callable[[DataFrame, int, "DataFrame | None"], DataFrame]
 
 
 def _empty_itemsets(like: DataFrame, group_cols: list[str], support_name: str) -> DataFrame:
@@ -60,21 +64,45 @@ def _threshold_keep(support, group_cols: list[str]) -> Keep:
     if isinstance(support, int):
         if support < 1:
             raise ValueError("support must be an integer >= 1")
-        return lambda counts, k: counts.where(F.col(SUPPORT) >= F.lit(support))
+        return lambda counts, k, codes: counts.where(F.col(SUPPORT) >= F.lit(support))
     thresholds, n_groups = _store(support.select(*group_cols, F.col("threshold").cast("long")))
 
-    def keep(counts: DataFrame, k: int) -> DataFrame:
+    def keep(counts: DataFrame, k: int, codes: DataFrame | None) -> DataFrame:
         joined = join_bounded(counts, thresholds, group_cols, "inner", n_groups)
         return joined.where(F.col(SUPPORT) >= F.col("threshold")).drop("threshold")
     return keep
 
 
+def _item_codes(survivors: DataFrame) -> tuple[DataFrame, int]:
+    """Dense int codes for the surviving items, in code-point order of the items.
+
+    Codes compare like the strings they stand for, so ``a < b`` tests and
+    sorted itemsets keep their meaning on codes.
+    """
+    items = survivors.select(F.element_at(ITEMSET, 1).alias(ITEM)).distinct()
+    codes = number_rows(items, [ITEM], name=CODE, start=0)
+    return _store(codes.select(ITEM, F.col(CODE).cast("int").alias(CODE)))
+
+
+def _decode(levels: DataFrame, codes: DataFrame, n_codes: int, g: list[str]) -> DataFrame:
+    """Turn itemsets of item codes back into sorted arrays of items."""
+    spread = levels.select(*g, F.col(ITEMSET).alias("_codes"), "k", SUPPORT,
+                           F.explode(ITEMSET).alias(CODE))
+    named = join_bounded(spread, codes, CODE, "inner", n_codes)
+    return named.groupBy(*g, "_codes", "k", SUPPORT).agg(
+        F.array_sort(F.collect_list(ITEM)).alias(ITEMSET)).drop("_codes")
+
+
 def level_wise(pairs: DataFrame, keep: Keep, group_cols: list[str] | tuple[str, ...] = (),
                max_size: int | None = None, support_name: str = SUPPORT) -> DataFrame:
     """Run the level-wise search; ``keep`` decides which counted itemsets survive.
 
     ``pairs`` holds ``(group..., basket_id, item)``; duplicates are removed
     here. Returns ``(group..., itemset, k, support)`` for every survivor.
+
+    After level 1 the surviving items are replaced by int codes and baskets
+    by long keys, so every later join, aggregate and checkpoint works on
+    fixed-width values; itemsets are decoded once at the end.
     """
     if max_size is not None and max_size < 1:
         raise ValueError("max_size must be >= 1")
@@ -82,61 +110,65 @@ def level_wise(pairs: DataFrame, keep: Keep, group_cols: list[str] | tuple[str,
     occ1_all = pairs.select(*g, BASKET, F.col(ITEM).cast("string").alias(ITEM)) \
         .where(F.col(BASKET).isNotNull() & F.col(ITEM).isNotNull()).distinct()
 
-    levels: list[DataFrame] = []
-
     # Level 1: count each item once per basket.
     c1 = occ1_all.groupBy(*g, ITEM).agg(F.count(F.lit(1)).cast("long").alias(SUPPORT)) \
         .select(*g, F.array(ITEM).alias(ITEMSET), SUPPORT)
-    l1, n1 = _store(keep(c1, 1))
+    l1, n1 = _store(keep(c1, 1, None))
     if n1 == 0:
         return _empty_itemsets(occ1_all, g, support_name)
-    levels.append(l1.withColumn("k", F.lit(1).cast("long")))
+    first = l1.select(*g, ITEMSET, F.lit(1).cast("long").alias("k"), F.col(SUPPORT).alias(support_name))
     if max_size == 1:
-        return _finish(levels, g, support_name)
+        return first
 
+    codes, n_codes = _item_codes(l1)
     frequent_items = l1.select(*g, F.element_at(ITEMSET, 1).alias(ITEM))
-    occ1 = materialize(join_bounded(occ1_all, frequent_items, [*g, ITEM], "left_semi", n1))
+    kept = join_bounded(occ1_all, frequent_items, [*g, ITEM], "left_semi", n1)
+    coded = join_bounded(kept, codes, ITEM, "inner", n_codes)
+    basket_keys = materialize(coded.select(BASKET).distinct()
+                              .withColumn("_b", F.monotonically_increasing_id()))
+    occ1 = materialize(coded.join(basket_keys, BASKET).select(*g, "_b", F.col(CODE).alias("_i")))
 
     # Level 2: pairs of surviving items inside each basket.
-    keys = [*g, BASKET]
-    ext2 = (occ1.select(*keys, F.col(ITEM).alias("a"))
-            .join(occ1.select(*keys, F.col(ITEM).alias("b")), keys)
+    keys = [*g, "_b"]
+    # Shuffled on purpose: a broadcast join would leave each large basket's
+    # pairs in the one task that holds the basket.
+    ext2 = (occ1.select(*keys, F.col("_i").alias("a"))
+            .join(occ1.select(*keys, F.col("_i").alias("b")), keys)
             .where(F.col("a") < F.col("b")))
     c2 = ext2.groupBy(*g, "a", "b").agg(F.count(F.lit(1)).cast("long").alias(SUPPORT)) \
         .select(*g, F.array("a", "b").alias(ITEMSET), SUPPORT)
-    l2, n2 = _store(keep(c2, 2))
-    if n2 == 0:
-        return _finish(levels, g, support_name)
-    levels.append(l2.withColumn("k", F.lit(2).cast("long")))
-    survivors2 = l2.select(*g, F.element_at(ITEMSET, 1).alias("a"), F.element_at(ITEMSET, 2).alias("b"))
-    occ2 = materialize(join_bounded(ext2, survivors2, [*g, "a", "b"], "left_semi", n2))
-
-    pair_steps = occ2.select(*keys, F.col("a").alias("_last"), F.col("b").alias("_next"))
-    occ_k = occ2.select(*keys, F.array("a", "b").alias(ITEMSET), F.col("b").alias("_last"))
-    k = 2
-    while max_size is None or k < max_size:
-        ext = (occ_k.join(pair_steps, [*keys, "_last"])
-               .select(*keys, F.array_append(ITEMSET, F.col("_next")).alias(ITEMSET),
-                       F.col("_next").alias("_last")))
-        # Counted and then filtered: keep it instead of joining twice.
-        ext = ext.persist(StorageLevel.MEMORY_AND_DISK)
-        counts = ext.groupBy(*g, ITEMSET).agg(F.count(F.lit(1)).cast("long").alias(SUPPORT))
-        lk, nk = _store(keep(counts, k + 1))
-        if nk == 0:
+    l2, n2 = _store(keep(c2, 2, codes))
+    coded_levels: list[DataFrame] = []
+    if n2 > 0:
+        coded_levels.append(l2.withColumn("k", F.lit(2).cast("long")))
+        survivors2 = l2.select(*g, F.element_at(ITEMSET, 1).alias("a"), F.element_at(ITEMSET, 2).alias("b"))
+        occ2 = materialize(join_bounded(ext2, survivors2, [*g, "a", "b"], "left_semi", n2))
+        pair_steps = occ2.select(*keys, F.col("a").alias("_last"), F.col("b").alias("_next"))
+        occ_k = occ2.select(*keys, F.array("a", "b").alias(ITEMSET), F.col("b").alias("_last"))
+        k = 2
+        while max_size is None or k < max_size:
+            ext = (occ_k.join(pair_steps, [*keys, "_last"])
+                   .select(*keys, F.array_append(ITEMSET, F.col("_next")).alias(ITEMSET),
+                           F.col("_next").alias("_last")))
+            # Counted and then filtered: keep it instead of joining twice.
+            ext = ext.persist(StorageLevel.MEMORY_AND_DISK)
+            counts = ext.groupBy(*g, ITEMSET).agg(F.count(F.lit(1)).cast("long").alias(SUPPORT))
+            lk, nk = _store(keep(counts, k + 1, codes))
+            if nk == 0:
+                release(ext)
+                break
+            coded_levels.append(lk.withColumn("k", F.lit(k + 1).cast("long")))
+            next_occ = materialize(join_bounded(ext, lk.select(*g, ITEMSET), [*g, ITEMSET],
+                                                "left_semi", nk))
             release(ext)
-            break
-        levels.append(lk.withColumn("k", F.lit(k + 1).cast("long")))
-        next_occ = materialize(join_bounded(ext, lk.select(*g, ITEMSET), [*g, ITEMSET],
-                                            "left_semi", nk))
-        release(ext)
-        occ_k = next_occ
-        k += 1
-    return _finish(levels, g, support_name)
-
-
-def _finish(levels: list[DataFrame], g: list[str], support_name: str) -> DataFrame:
-    cols = [*g, ITEMSET, "k", F.col(SUPPORT).alias(support_name)]
-    return reduce(DataFrame.unionByName, [lv.select(*cols) for lv in levels])
+            occ_k = next_occ
+            k += 1
+    if not coded_levels:
+        return first
+    coded_all = reduce(DataFrame.unionByName, [lv.select(*g, ITEMSET, "k", SUPPORT) for lv in coded_levels])
+    decoded = _decode(coded_all, codes, n_codes, g).select(
+        *g, ITEMSET, "k", F.col(SUPPORT).alias(support_name))
+    return first.unionByName(decoded)
 
 
 def frequent_itemsets(pairs: DataFrame, support, group_cols: list[str] | tuple[str, ...] = (),
@@ -179,8 +211,22 @@ def count_family(pairs: DataFrame, family: DataFrame,
     fam, _ = _store(family.select(ITEMSET, F.col("k").cast("long")).distinct())
     sizes = {r["k"]: r["n"] for r in fam.groupBy("k").agg(F.count(F.lit(1)).alias("n")).collect()}
 
-    def keep(counts: DataFrame, k: int) -> DataFrame:
-        members = fam.where(F.col("k") == k).select(ITEMSET)
+    coded_family: list[DataFrame] = []
+
+    def keep(counts: DataFrame, k: int, codes: DataFrame | None) -> DataFrame:
+        if codes is None:
+            members = fam.where(F.col("k") == k).select(ITEMSET)
+        else:
+            if not coded_family:
+                # Written in item codes once, for every later level; members
+                # with an item that has no code cannot occur and drop out.
+                spread = fam.where(F.col("k") >= 2).select(ITEMSET, "k", F.explode(ITEMSET).alias(ITEM))
+                coded_family.append(materialize(
+                    spread.join(codes, ITEM).groupBy(ITEMSET, "k")
+                    .agg(F.array_sort(F.collect_list(CODE)).alias("_codes"))
+                    .where(F.size("_codes") == F.col("k"))
+                    .select(F.col("_codes").alias(ITEMSET), "k")))
+            members = coded_family[0].where(F.col("k") == k).select(ITEMSET)
         return join_bounded(counts, members, [ITEMSET], "left_semi", sizes.get(k, 0))
     return level_wise(pairs, keep, group_cols, max(sizes) if sizes else 1)
 
