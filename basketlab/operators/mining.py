@@ -32,7 +32,7 @@ from pyspark.sql import types as T
 
 from basketlab.operators.baskets import BASKET, CHUNK, ITEM, chunk_thresholds
 from basketlab.operators.ordering import number_rows
-from basketlab.session import join_bounded, materialize, release
+from basketlab.session import bucketed, drop_table, join_bounded, materialize, release
 
 ITEMSET = "itemset"
 SUPPORT = "support"
@@ -54,6 +54,10 @@ def _empty_itemsets(like: DataFrame, group_cols: list[str], support_name: str) -
     return like.sparkSession.createDataFrame([], schema)
 
 
+def _partitions(df: DataFrame) -> int:
+    return max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+
+
 def _store(df: DataFrame) -> tuple[DataFrame, int]:
     out = materialize(df)
     return out, out.count()
@@ -143,11 +147,16 @@ def level_wise(pairs: DataFrame, keep: Keep, group_cols: list[str] | tuple[str,
         coded_levels.append(l2.withColumn("k", F.lit(2).cast("long")))
         survivors2 = l2.select(*g, F.element_at(ITEMSET, 1).alias("a"), F.element_at(ITEMSET, 2).alias("b"))
         occ2 = materialize(join_bounded(ext2, survivors2, [*g, "a", "b"], "left_semi", n2))
-        pair_steps = occ2.select(*keys, F.col("a").alias("_last"), F.col("b").alias("_next"))
+        # Every later level joins on (basket, last item): partition the pair
+        # steps on that key once, so each level shuffles only its own side.
+        steps = occ2.select(*keys, F.col("a").alias("_last"), F.col("b").alias("_next"))
+        pair_steps, steps_table = bucketed(steps, [*keys, "_last"], "pair_steps", _partitions(steps))
         occ_k = occ2.select(*keys, F.array("a", "b").alias(ITEMSET), F.col("b").alias("_last"))
         k = 2
         while max_size is None or k < max_size:
-            ext = (occ_k.join(pair_steps, [*keys, "_last"])
+            # A sort-merge join, not a broadcast: the growing side is always
+            # reshuffled on (basket, last item), which spreads large baskets.
+            ext = (occ_k.join(pair_steps.hint("merge"), [*keys, "_last"])
                    .select(*keys, F.array_append(ITEMSET, F.col("_next")).alias(ITEMSET),
                            F.col("_next").alias("_last")))
             # Counted and then filtered: keep it instead of joining twice.
@@ -163,6 +172,7 @@ def level_wise(pairs: DataFrame, keep: Keep, group_cols: list[str] | tuple[str,
             release(ext)
             occ_k = next_occ
             k += 1
+        drop_table(pairs.sparkSession, steps_table)
     if not coded_levels:
         return first
     coded_all = reduce(DataFrame.unionByName, [lv.select(*g, ITEMSET, "k", SUPPORT) for lv in coded_levels])

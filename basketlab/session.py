@@ -54,6 +54,26 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def bucketed(df: DataFrame, keys: list[str], name: str, buckets: int) -> tuple[DataFrame, str]:
+    """Write ``df`` once as a table bucketed and sorted on ``keys``.
+
+    Later sort-merge joins on exactly ``keys`` read the buckets in place and
+    shuffle only the other side. Rows are first hash-partitioned the way the
+    buckets are, so each bucket is one sorted file. Returns the table and its
+    name; drop it with ``drop_table`` when done.
+    """
+    spark = df.sparkSession
+    table = f"basketlab_{name}_{uuid.uuid4().hex[:12]}"
+    (df.repartition(buckets, *keys).write.bucketBy(buckets, *keys).sortBy(*keys)
+     .option("path", scratch_path(spark, name)).saveAsTable(table))
+    return spark.table(table), table
+
+
+def drop_table(spark: SparkSession, table: str) -> None:
+    """Forget a table this library made for one job."""
+    spark.sql(f"DROP TABLE IF EXISTS {table}")
+
+
 def release(df: DataFrame) -> None:
     """Drop a persisted intermediate once the next level no longer needs it."""
     if df.storageLevel != StorageLevel.NONE:
