@@ -26,7 +26,7 @@ from collections.abc import Callable
 from functools import reduce
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -77,15 +77,26 @@ def _threshold_keep(support, group_cols: list[str]) -> Keep:
     return keep
 
 
-def _item_codes(survivors: DataFrame) -> tuple[DataFrame, int]:
+# Up to this many distinct surviving items are numbered in one small task;
+# more are numbered by range partitioning.
+SMALL_CODE_TABLE = 1_000_000
+
+
+def _item_codes(survivors: DataFrame, n_survivors: int) -> tuple[DataFrame, int]:
     """Dense int codes for the surviving items, in code-point order of the items.
 
     Codes compare like the strings they stand for, so ``a < b`` tests and
-    sorted itemsets keep their meaning on codes.
+    sorted itemsets keep their meaning on codes. ``n_survivors`` (the measured
+    level-1 row count) bounds the number of distinct items.
     """
     items = survivors.select(F.element_at(ITEMSET, 1).alias(ITEM)).distinct()
-    codes = number_rows(items, [ITEM], name=CODE, start=0)
-    return _store(codes.select(ITEM, F.col(CODE).cast("int").alias(CODE)))
+    if n_survivors <= SMALL_CODE_TABLE:
+        order = Window.orderBy(ITEM)
+        codes = items.select(ITEM, (F.row_number().over(order) - 1).cast("int").alias(CODE))
+    else:
+        codes = number_rows(items, [ITEM], name=CODE, start=0) \
+            .select(ITEM, F.col(CODE).cast("int").alias(CODE))
+    return _store(codes)
 
 
 def _decode(levels: DataFrame, codes: DataFrame, n_codes: int, g: list[str]) -> DataFrame:
@@ -124,13 +135,17 @@ def level_wise(pairs: DataFrame, keep: Keep, group_cols: list[str] | tuple[str,
     if max_size == 1:
         return first
 
-    codes, n_codes = _item_codes(l1)
+    codes, n_codes = _item_codes(l1, n1)
     frequent_items = l1.select(*g, F.element_at(ITEMSET, 1).alias(ITEM))
     kept = join_bounded(occ1_all, frequent_items, [*g, ITEM], "left_semi", n1)
     coded = join_bounded(kept, codes, ITEM, "inner", n_codes)
-    basket_keys = materialize(coded.select(BASKET).distinct()
-                              .withColumn("_b", F.monotonically_increasing_id()))
-    occ1 = materialize(coded.join(basket_keys, BASKET).select(*g, "_b", F.col(CODE).alias("_i")))
+    if isinstance(coded.schema[BASKET].dataType, T.IntegralType):
+        occ1 = materialize(coded.select(*g, F.col(BASKET).cast("long").alias("_b"), F.col(CODE).alias("_i")))
+    else:
+        # Wide basket keys (strings, structs) become long keys once.
+        basket_keys = materialize(coded.select(BASKET).distinct()
+                                  .withColumn("_b", F.monotonically_increasing_id()))
+        occ1 = materialize(coded.join(basket_keys, BASKET).select(*g, "_b", F.col(CODE).alias("_i")))
 
     # Level 2: pairs of surviving items inside each basket.
     keys = [*g, "_b"]
@@ -147,13 +162,17 @@ def level_wise(pairs: DataFrame, keep: Keep, group_cols: list[str] | tuple[str,
         coded_levels.append(l2.withColumn("k", F.lit(2).cast("long")))
         survivors2 = l2.select(*g, F.element_at(ITEMSET, 1).alias("a"), F.element_at(ITEMSET, 2).alias("b"))
         occ2 = materialize(join_bounded(ext2, survivors2, [*g, "a", "b"], "left_semi", n2))
-        # Every later level joins on (basket, last item): partition the pair
-        # steps on that key once, so each level shuffles only its own side.
-        steps = occ2.select(*keys, F.col("a").alias("_last"), F.col("b").alias("_next"))
-        pair_steps, steps_table = bucketed(steps, [*keys, "_last"], "pair_steps", _partitions(steps))
+        pair_steps = occ2.select(*keys, F.col("a").alias("_last"), F.col("b").alias("_next"))
+        steps_table = None
         occ_k = occ2.select(*keys, F.array("a", "b").alias(ITEMSET), F.col("b").alias("_last"))
         k = 2
         while max_size is None or k < max_size:
+            if k == 3:
+                # From the second extension on, the pair steps are joined again
+                # at every level on (basket, last item): bucket them on that
+                # key once, so each level shuffles only its own side.
+                pair_steps, steps_table = bucketed(pair_steps, [*keys, "_last"], "pair_steps",
+                                                   _partitions(pair_steps))
             # A sort-merge join, not a broadcast: the growing side is always
             # reshuffled on (basket, last item), which spreads large baskets.
             ext = (occ_k.join(pair_steps.hint("merge"), [*keys, "_last"])
@@ -172,7 +191,8 @@ def level_wise(pairs: DataFrame, keep: Keep, group_cols: list[str] | tuple[str,
             release(ext)
             occ_k = next_occ
             k += 1
-        drop_table(pairs.sparkSession, steps_table)
+        if steps_table:
+            drop_table(pairs.sparkSession, steps_table)
     if not coded_levels:
         return first
     coded_all = reduce(DataFrame.unionByName, [lv.select(*g, ITEMSET, "k", SUPPORT) for lv in coded_levels])
