@@ -77,6 +77,10 @@ def _threshold_keep(support, group_cols: list[str]) -> Keep:
     return keep
 
 
+# Pair-step tables from this many rows are written once as a bucketed table;
+# smaller ones are cheaper to reshuffle at each level than to write.
+BUCKETED_STEPS_ROWS = 5_000_000
+
 # Up to this many distinct surviving items are numbered in one small task;
 # more are numbered by range partitioning.
 SMALL_CODE_TABLE = 1_000_000
@@ -161,16 +165,17 @@ def level_wise(pairs: DataFrame, keep: Keep, group_cols: list[str] | tuple[str,
     if n2 > 0:
         coded_levels.append(l2.withColumn("k", F.lit(2).cast("long")))
         survivors2 = l2.select(*g, F.element_at(ITEMSET, 1).alias("a"), F.element_at(ITEMSET, 2).alias("b"))
-        occ2 = materialize(join_bounded(ext2, survivors2, [*g, "a", "b"], "left_semi", n2))
+        occ2, n_steps = _store(join_bounded(ext2, survivors2, [*g, "a", "b"], "left_semi", n2))
         pair_steps = occ2.select(*keys, F.col("a").alias("_last"), F.col("b").alias("_next"))
         steps_table = None
         occ_k = occ2.select(*keys, F.array("a", "b").alias(ITEMSET), F.col("b").alias("_last"))
         k = 2
         while max_size is None or k < max_size:
-            if k == 3:
+            if k == 3 and n_steps >= BUCKETED_STEPS_ROWS:
                 # From the second extension on, the pair steps are joined again
-                # at every level on (basket, last item): bucket them on that
-                # key once, so each level shuffles only its own side.
+                # at every level on (basket, last item): when they are large,
+                # bucket them on that key once, so each level shuffles only
+                # its own side.
                 pair_steps, steps_table = bucketed(pair_steps, [*keys, "_last"], "pair_steps",
                                                    _partitions(pair_steps))
             # A sort-merge join, not a broadcast: the growing side is always

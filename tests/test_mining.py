@@ -168,3 +168,15 @@ def test_max_size_bounds_search(spark):
     full = _as_set(M.frequent_itemsets(pairs, 3))
     bounded = _as_set(M.frequent_itemsets(pairs, 3, max_size=2))
     assert bounded == {x for x in full if x[1] <= 2}
+
+
+def test_bucketed_pair_steps_give_same_result(spark, monkeypatch):
+    pairs = _pairs(spark, sample_rows(), "user_id", "business_id")
+    plain = _as_set(M.frequent_itemsets(pairs, 3))
+    monkeypatch.setattr(M, "BUCKETED_STEPS_ROWS", 0)
+    assert _as_set(M.frequent_itemsets(pairs, 3)) == plain
+    swapped = _pairs(spark, [(b, u) for u, b in sample_rows()])
+    chunked = swapped.withColumn(B.CHUNK, F.pmod(F.col(B.BASKET).cast("long"), F.lit(2)))
+    candidates, frequent = M.son_frequent_itemsets(chunked, 3)
+    assert candidates.count() == 1139 and frequent.count() == 80
+    assert not [t for t in spark.catalog.listTables() if t.name.startswith("basketlab_")]
