@@ -3,7 +3,7 @@
 An itemset is a non-empty ``array<string>`` of distinct items in ascending
 code-point order. Spark compares strings byte-wise in UTF-8, which is the same
 as code-point order, so ``array_sort`` and ``orderBy`` on arrays give the
-published element-wise order ('11' before '2').
+required element-wise order ('11' before '2').
 """
 
 from __future__ import annotations

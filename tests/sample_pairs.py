@@ -22,7 +22,7 @@ SAMPLE = {
     "19": "97 98 102",
 }
 
-# SHA-256 of the published report for business baskets of users, support 3,
+# SHA-256 of the expected report for business baskets of users, support 3,
 # two chunks split by business id parity.
 GOLDEN_REPORT_SHA256 = "e509e3b90ec84bdede1c3ad710dc82173f67a710f145fdf99e7b3c8205b25d13"
 

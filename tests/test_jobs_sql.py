@@ -1,4 +1,4 @@
-"""Every table job with a reference statement returns exactly its rows at sf0.01."""
+"""Every table job with an expected-rows statement returns exactly its rows at sf0.01."""
 
 from __future__ import annotations
 
@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from basketlab.plans import checkins, lines, orders, reference_sql, reviews
+from basketlab.plans import checkins, lines, orders, expected_sql, reviews
 from tests.helpers import assert_same
 
 JOBS = {
@@ -58,9 +58,9 @@ JOBS = {
 
 
 @pytest.mark.parametrize("name", sorted(JOBS))
-def test_job_matches_reference_sql(spark, data_root, name):
+def test_job_matches_expected_sql(spark, data_root, name):
     tables_dir = os.path.join(data_root, "sf0.01")
-    assert_same(JOBS[name](spark, tables_dir), tables_dir, reference_sql(name))
+    assert_same(JOBS[name](spark, tables_dir), tables_dir, expected_sql(name))
 
 
 @pytest.mark.parametrize("name", ["frequent_itemsets_case1", "clean_pairs", "baskets_by_user",
@@ -70,13 +70,13 @@ def test_job_on_dirty_tables(spark, data_root, name):
     tables_dir = os.path.join(data_root, "odd")
     if not os.path.isdir(tables_dir):
         pytest.skip("no dirty tables next to the scale folders")
-    assert_same(JOBS[name](spark, tables_dir), tables_dir, reference_sql(name))
+    assert_same(JOBS[name](spark, tables_dir), tables_dir, expected_sql(name))
 
 
 def test_review_dedup_writes_one_row_per_review(spark, data_root, scratch):
     tables_dir = os.path.join(data_root, "sf0.01")
     out = reviews.review_dedup(spark, tables_dir, os.path.join(scratch, "dedup"))
-    assert_same(out, tables_dir, reference_sql("review_dedup"))
+    assert_same(out, tables_dir, expected_sql("review_dedup"))
     n_rows = out.count()
     # Running again replaces the earlier output instead of adding to it.
     again = reviews.review_dedup(spark, tables_dir, os.path.join(scratch, "dedup"))

@@ -97,7 +97,7 @@ def test_chunk_thresholds_exact_integers(spark):
     df = spark.createDataFrame(rows, "basket_id string, item string, chunk_id long")
     got = {r.chunk_id: r.threshold for r in B.chunk_thresholds(df, 3).collect()}
     assert got == {0: 1, 1: 1, 2: 1, 3: 2}
-    # N = 12 gives the published 1, 2, 2, 3 for n_p = 4, 5, 8, 9 (taken one at a time).
+    # N = 12 gives 1, 2, 2, 3 for n_p = 4, 5, 8, 9 (taken one at a time).
     for n_p, expected in [(4, 1), (5, 2), (8, 2), (9, 3)]:
         assert -(-3 * n_p // 12) == expected
 
