@@ -217,13 +217,35 @@ def frequent_itemsets(pairs: DataFrame, support, group_cols: list[str] | tuple[s
     return level_wise(pairs, _threshold_keep(support, list(group_cols)), group_cols, max_size)
 
 
+# With a local threshold of 1 every subset of a basket is locally frequent, so
+# a basket larger than this would make the unbounded search explode.
+THRESHOLD_ONE_MAX_BASKET = 20
+
+
+class UnboundedSearchError(ValueError):
+    """A chunk's threshold is 1 and it holds a basket too large for an unbounded search."""
+
+
 def local_frequent_itemsets(chunked: DataFrame, support: int,
                             max_size: int | None = None) -> DataFrame:
     """SON pass 1 per chunk: itemsets reaching ceil(s * n_p / N) in chunk p.
 
     Returns ``(chunk_id, itemset, k, local_support)`` with exact local counts.
+    Raises ``UnboundedSearchError`` when a chunk's threshold is 1 and one of its
+    baskets has more than ``THRESHOLD_ONE_MAX_BASKET`` items, unless ``max_size``
+    bounds the search: use fewer chunks, a higher support, or ``max_size``.
     """
-    thresholds = chunk_thresholds(chunked, support).select(CHUNK, "threshold")
+    thresholds = materialize(chunk_thresholds(chunked, support).select(CHUNK, "threshold"))
+    if max_size is None:
+        ones = thresholds.where(F.col("threshold") == 1).select(CHUNK)
+        if not ones.isEmpty():
+            largest = (chunked.join(ones, CHUNK, "left_semi").groupBy(CHUNK, BASKET)
+                       .agg(F.count(F.lit(1)).alias("_n")).agg(F.max("_n")).first()[0])
+            if largest is not None and largest > THRESHOLD_ONE_MAX_BASKET:
+                raise UnboundedSearchError(
+                    f"a chunk has threshold 1 and a basket of {largest} items, so every one of its "
+                    f"2^{largest} subsets would be a candidate; use fewer chunks, a higher support "
+                    "or max_size")
     keep = _threshold_keep(thresholds, [CHUNK])
     return level_wise(chunked, keep, [CHUNK], max_size, support_name="local_support")
 

@@ -180,3 +180,12 @@ def test_bucketed_pair_steps_give_same_result(spark, monkeypatch):
     candidates, frequent = M.son_frequent_itemsets(chunked, 3)
     assert candidates.count() == 1139 and frequent.count() == 80
     assert not [t for t in spark.catalog.listTables() if t.name.startswith("basketlab_")]
+
+
+def test_threshold_one_with_large_basket_is_refused(spark):
+    rows = [("big", f"i{j:02d}") for j in range(25)] + [(f"b{n}", "i00") for n in range(3)]
+    chunked = _pairs(spark, rows).withColumn(B.CHUNK, F.lit(0).cast("long"))
+    with pytest.raises(M.UnboundedSearchError):
+        M.local_frequent_itemsets(chunked, 1)
+    bounded = M.local_frequent_itemsets(chunked, 1, max_size=2)
+    assert bounded.where("k = 2").count() == 25 * 24 // 2
