@@ -3,12 +3,12 @@
 Texts beyond a chunk's length are encoded as overlapping chunks: the overlaps are
 encoded from both sides with offsets, the chunks are spliced at the first boundary
 that both sides share and that no context can move, and chunks without such a
-boundary are joined. Within a task a text is encoded in parts that meet at the same
-kind of boundary, and the count of a part that occurred before is looked up.
+boundary are joined.
 """
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -16,9 +16,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketlab.llm.chunks import CHUNK, OVERLAP, STABLE, pieces_of_long_texts, repeat_copies, text_groups
-
-REMEMBERED = 300_000  # parts whose counts a worker keeps
+from basketlab.llm.byte_bpe import PATTERN
+from basketlab.llm.chunks import CHUNK, OVERLAP, pieces_of_long_texts, repeat_copies, text_groups
 
 
 @lru_cache(maxsize=2)
@@ -28,35 +27,24 @@ def _tokenizer(path: str):
     return Tokenizer.from_file(path)
 
 
-class Counter:
-    """Counts tokens, remembering the counts of parts."""
-
-    def __init__(self, path: str):
-        self.path = path
-        self.first: dict[str, int] = {}  # parts that begin a text
-        self.later: dict[str, int] = {}  # parts that follow a blank
-
-    def _learn(self, known: dict[str, int], parts: set[str], before: str) -> None:
-        new = [p for p in parts if p not in known]
-        if len(known) + len(new) > REMEMBERED:
-            known.clear()
-            new = list(parts)
-        found = _tokenizer(self.path).encode_batch_fast([before + p for p in new], add_special_tokens=False)
-        known.update(zip(new, map(len, found)))
-
-    def count(self, texts: list[str]) -> list[int]:
-        out = []
-        for at in range(0, len(texts), 200):
-            parts = [STABLE.split(t) for t in texts[at:at + 200]]
-            self._learn(self.first, {p[0] for p in parts}, "")
-            self._learn(self.later, {x for p in parts for x in p[1:]}, " ")
-            out += [self.first[p[0]] + sum(map(self.later.__getitem__, p[1:])) for p in parts]
-        return out
-
-
 @lru_cache(maxsize=2)
-def _counter(path: str) -> Counter:
-    return Counter(path)
+def _encoding(path: str):
+    """The file's vocabulary in ``tiktoken``, which gives the same tokens several times faster."""
+    import tiktoken
+
+    with open(path, encoding="utf-8") as file:
+        spec = json.load(file)
+    split = spec["pre_tokenizer"] or {}
+    if spec["normalizer"] or split.get("type") != "ByteLevel" or split["add_prefix_space"] or not split["use_regex"]:
+        raise ValueError(f"{path} is not a plain byte-level vocabulary")
+    # The file writes each byte as a visible character: itself, or the next free one from U+0100 on.
+    visible = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    hidden = [b for b in range(256) if b not in visible]
+    byte = {chr(b): b for b in visible} | {chr(256 + i): b for i, b in enumerate(hidden)}
+    special = {t["content"]: t["id"] for t in spec["added_tokens"]}
+    ranks = {bytes(map(byte.__getitem__, token)): rank
+             for token, rank in spec["model"]["vocab"].items() if token not in special}
+    return tiktoken.Encoding("byte-level", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens=special)
 
 
 def _starts(path: str, text: str) -> list[int]:
@@ -83,7 +71,8 @@ def count_tokens(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_c
     @F.pandas_udf("long")
     def count(series: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for values in series:
-            yield pd.Series(_counter(tokenizer).count(list(values)), dtype="int64")
+            encoding = _encoding(tokenizer)
+            yield pd.Series([len(encoding.encode_to_numpy(t, allowed_special="all")) for t in values], dtype="int64")
 
     size = F.length("text")
     short = texts.where(size <= chunk).select("id", F.octet_length("text").cast("long").alias("n_bytes"),
