@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketlab.llm import byte_bpe, language_id, quality, token_counts, url_filter
+from basketlab.llm import byte_bpe, decontaminate, fingerprints, language_id, quality, token_counts, url_filter
 from basketlab.sources.tables import table
 
 TOKEN_LIMIT = 512
@@ -76,3 +76,25 @@ def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     model = quality.fit(docs, labels.where(~held))
     scored = docs.select("doc_id", held.alias("held_out"), quality.score(model, F.col("text"), spark).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= GOOD_FROM).cast("int"))
+
+
+def text_fingerprints(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Fingerprint of every document and of an edited version, and how alike these and neighbours are."""
+    docs = table(spark, sf_dir, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    docs = docs.withColumn("fingerprint", fingerprints.fingerprint(F.col("text")))
+    pairs = fingerprints.with_next(docs, "doc_id", ["text", "fingerprint"])
+    pairs = pairs.withColumn("edited", fingerprints.edited(F.col("text"), F.col("next_text")))
+    pairs = pairs.withColumn("edited_fingerprint", fingerprints.fingerprint(F.col("edited")))
+    return pairs.select("doc_id", F.length("text").cast("long").alias("n_chars"),
+                        F.sha2("edited", 256).alias("edited_sha256"), "fingerprint", "edited_fingerprint",
+                        fingerprints.likeness(F.col("fingerprint"), F.col("edited_fingerprint")).alias("near_edited"),
+                        fingerprints.likeness(F.col("fingerprint"), F.col("next_fingerprint")).alias("near_next"))
+
+
+def contamination(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How much of the benchmark is in every document, and whether that makes it unfit for training."""
+    docs = table(spark, sf_dir, "documents").select("doc_id", "text")
+    found = docs.select("doc_id", decontaminate.overlaps(docs, table(spark, sf_dir, "benchmark")).alias("found"))
+    return found.select("doc_id", "found.n_words", "found.n_hit", F.size("found.items").cast("long").alias("n_items"),
+                        F.sha2(F.array_join("found.items", ",").cast("binary"), 256).alias("items_sha256"),
+                        decontaminate.contaminated(F.col("found")).alias("contaminated"))
