@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketlab.llm import byte_bpe, decontaminate, fingerprints, language_id, quality, token_counts, url_filter
+from basketlab.llm import (byte_bpe, decontaminate, fingerprints, language_id, line_dedup, near_duplicates, quality,
+                           repeats, token_counts, url_filter)
 from basketlab.sources.tables import table
 
 TOKEN_LIMIT = 512
@@ -98,3 +99,23 @@ def contamination(spark: SparkSession, sf_dir: str) -> DataFrame:
     return found.select("doc_id", "found.n_words", "found.n_hit", F.size("found.items").cast("long").alias("n_items"),
                         F.sha2(F.array_join("found.items", ",").cast("binary"), 256).alias("items_sha256"),
                         decontaminate.contaminated(F.col("found")).alias("contaminated"))
+
+
+def line_removals(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How many lines of every document repeat an earlier line, and a digest of the text without them."""
+    docs = table(spark, sf_dir, "documents").select("doc_id", "text")
+    kept = line_dedup.deduplicate(docs)
+    return kept.select("doc_id", "n_lines", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def near_duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The group of near-duplicates that every document belongs to."""
+    return near_duplicates.group_near_duplicates(table(spark, sf_dir, "documents"))
+
+
+def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How much of every document repeats an earlier passage, and a digest of what is left."""
+    kept = repeats.remove_repeats(table(spark, sf_dir, "documents"))
+    size = F.col("n_bytes")
+    return kept.select("doc_id", "n_bytes", (size - F.octet_length("kept")).alias("n_removed"),
+                       F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))

@@ -175,6 +175,8 @@ class LanguageModel:
         return self.middle + self.tolerance * np.sqrt(self.noise / np.maximum(length, 1)[:, None])
 
     def predict(self, texts: list[str]) -> pd.DataFrame:
+        if not self.languages:
+            return pd.DataFrame({"lang_pred": UNKNOWN, "score": 0.0, "rejected": False}, index=range(len(texts)))
         entropy, length = self.cross_entropy(texts)
         best = entropy.argmin(axis=1)
         odds = np.exp((entropy.min(axis=1)[:, None] - entropy) / self.temperature)
@@ -209,9 +211,7 @@ def _bounded_sample(labelled: DataFrame, text_col: str, lang_col: str, per_langu
     """About ``per_language`` texts of each language, chosen by a hash of the text."""
     known = labelled.where(F.col(lang_col).isNotNull() & F.col(text_col).isNotNull())
     sizes = {r[0]: r[1] for r in known.groupBy(lang_col).count().collect()}
-    if not sizes:
-        raise ValueError("no labelled text to learn languages from")
-    share = F.create_map(*[F.lit(x) for k, n in sizes.items() for x in (k, min(1.0, per_language / n))])
+    share = F.create_map(*[F.lit(x) for k, n in (sizes or {"": 1}).items() for x in (k, min(1.0, per_language / n))])
     draw = F.pmod(F.xxhash64(text_col), F.lit(1_000_000)) / 1_000_000
     return (known.where(draw < share[F.col(lang_col)])
             .select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang"),
@@ -222,8 +222,8 @@ def fit(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang",
         per_language: int = 2000) -> LanguageModel:
     """Fit language models on labelled texts.
 
-    Rows with a null text or language are ignored; a table without any other row
-    raises ``ValueError``. ``per_language`` bounds the texts sampled for each
+    Rows with a null text or language are ignored. Without any other row the model knows
+    no language: it calls every text ``und`` and rejects none. ``per_language`` bounds the texts sampled for each
     language, and with them the model. A fifth of the sample sets the limits.
     """
     sample = _bounded_sample(labelled, text_col, lang_col, per_language)
@@ -239,7 +239,7 @@ def fit(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang",
     counts = (sample.where(~F.col("held")).mapInPandas(count, "lang string, gram long, n long")
               .groupBy("lang", "gram").agg(F.sum("n").alias("n")).toArrow().to_pandas())
     if counts.empty:
-        raise ValueError("no labelled text to learn languages from")
+        return LanguageModel([], [], *[np.zeros(0)] * 5)
     model = LanguageModel.from_counts(counts)
     shared = sample.sparkSession.sparkContext.broadcast(model)
 

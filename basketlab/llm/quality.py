@@ -64,7 +64,7 @@ def fit(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: st
     """Fit on at most about ``most`` labelled texts, chosen by a hash of their id.
 
     Labels other than 0 and 1 are ignored, and so are labelled documents without a
-    text. Without any labelled text ``ValueError`` is raised.
+    text. Without any labelled text every score is 0.5.
     """
     known = labels.where(F.col(label_col).isin(0, 1)).select(id_col, F.col(label_col).cast("int").alias("_label"))
     count = known.count()
@@ -81,8 +81,6 @@ def fit(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: st
 
     table = (texts.mapInPandas(features, "id string, label int, ids array<int>, shares array<float>")
              .toArrow().sort_by("id"))
-    if not len(table):
-        raise ValueError("no labelled text to learn quality from")
     samples = [(i.values.to_numpy(), s.values.to_numpy()) for i, s in zip(table["ids"], table["shares"])]
     return train(samples, table["label"].to_numpy())
 
