@@ -10,16 +10,20 @@ once; the rest are verified on the whole sets.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from basketlab.session import materialize
+from basketlab.llm.words import STEP, hashed_words, mixed
+from basketlab.session import materialize, scratch_path
 
 THRESHOLD = 0.8
 BUCKET_BITS = 22
-SENT = 1_000_000  # most set keys, of 16 bytes each, sent to every task
+SENT = 1_000_000  # most set keys, of 8 bytes each, sent to every task
 
 
 def _least(size: Column, threshold: float) -> Column:
@@ -27,79 +31,140 @@ def _least(size: Column, threshold: float) -> Column:
     return F.ceil(size * threshold - 1e-9)
 
 
-def _lines(docs: DataFrame) -> DataFrame:
-    """A row for each line with words: its place, its set of hashed words and two hashes of the set."""
-    split = docs.select("id", "digest", F.posexplode(F.split("text", "\n")).alias("line", "text"))
-    words = F.filter(F.split("text", r"\s+"), lambda w: w != "")
-    tokens = F.sort_array(F.array_distinct(F.transform(words, lambda w: F.xxhash64(w))))
-    return (split.select(F.struct("id", "digest", "line").alias("at"), tokens.alias("tokens"))
-            .where(F.size("tokens") > 0)
-            .withColumn("set", F.struct(F.xxhash64("tokens").alias("a"), F.xxhash64(F.lit(1), "tokens").alias("b"))))
+def _sets(texts: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """Sets of words of all lines with words: text, line in it, size of the set, all sets' words."""
+    for block in hashed_words(texts):
+        if not len(block.hashes):
+            continue
+        ends = np.flatnonzero(block.points == 10)
+        line = np.searchsorted(ends, block.begins)
+        order = np.lexsort((block.hashes, line))
+        line, words = line[order], block.hashes[order]
+        new = np.append(True, (line[1:] != line[:-1]) | (words[1:] != words[:-1]))
+        line, words = line[new], words[new]
+        first = np.flatnonzero(np.append(True, line[1:] != line[:-1]))
+        own = line[first]
+        begins = np.searchsorted(ends, block.starts[:-1])
+        text = np.searchsorted(begins, own, side="right") - 1
+        yield block.first + text, own - begins[text], np.diff(np.append(first, len(words))), words
+
+
+def _bucket(words: np.ndarray) -> np.ndarray:
+    return (words >> np.uint64(64 - BUCKET_BITS)).astype(np.int64)
 
 
-def _frequencies(lines: DataFrame) -> np.ndarray:
-    """How often words occur, by a hash of the word: a table of fixed size."""
-    bucket = F.shiftrightunsigned(F.col("word"), 64 - BUCKET_BITS)
-    counts = lines.select(F.explode("tokens").alias("word")).groupBy(bucket.alias("bucket")).count().toArrow()
+def _frequencies(docs: DataFrame) -> np.ndarray:
+    """In how many lines words occur, by a hash of the word: a table of fixed size.
+
+    It only orders words. So a task leaves out what it saw once, which frequent words never are.
+    """
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(1 << BUCKET_BITS, np.int32)
+        for batch in batches:
+            for _, _, _, words in _sets(batch["text"].to_pylist()):
+                bucket, n = np.unique(_bucket(words), return_counts=True)
+                total[bucket] += n.astype(np.int32)
+        often = np.flatnonzero(total > 1)
+        yield pa.RecordBatch.from_arrays([pa.array(often), pa.array(total[often].astype(np.int64))], ["bucket", "n"])
+
+    counts = docs.select("text").mapInArrow(count, "bucket long, n long").groupBy("bucket").agg(F.sum("n").alias("n")).toArrow()
     table = np.zeros(1 << BUCKET_BITS, np.int64)
-    table[counts["bucket"].to_numpy()] = counts["count"].to_numpy()
+    table[counts["bucket"].to_numpy()] = counts["n"].to_numpy()
     return np.minimum(table, np.iinfo(np.int32).max).astype(np.int32)
 
 
-def _rarest(tokens: Column, frequencies: np.ndarray, threshold: float, spark) -> Column:
-    """The prefix of each set: so many of its rarest words that similar sets share one."""
-    shared = spark.sparkContext.broadcast(frequencies)
+def _keys(sizes: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Two hashes of each set."""
+    first = np.cumsum(sizes) - sizes
+    return (mixed(np.add.reduceat(mixed(words), first)).view(np.int64),
+            mixed(np.add.reduceat(mixed(words * STEP + STEP), first)).view(np.int64))
 
-    @F.arrow_udf("array<long>")
-    def run(sets: pa.Array) -> pa.Array:
-        words = sets.flatten().to_numpy()
-        sizes = sets.value_lengths().to_numpy(zero_copy_only=False).astype(np.int64)
-        owner = np.repeat(np.arange(len(sizes)), sizes)
-        often = shared.value[(words.view(np.uint64) >> np.uint64(64 - BUCKET_BITS)).astype(np.int64)]
-        order = np.lexsort((words, often, owner))
-        keep = sizes - np.ceil(sizes * threshold - 1e-9).astype(np.int64) + 1
-        place = np.arange(len(words)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-        kept = words[order[place < np.repeat(keep, sizes)]]
-        return pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(keep)]), pa.int32()), kept)
 
-    return run(tokens)
+def _lines(docs: DataFrame, threshold: float) -> DataFrame:
+    """A row for each line with words: its place ``at``, two hashes of its set, the size and the prefix.
 
-
-def _similar(lines: DataFrame, threshold: float) -> DataFrame:
+    The prefix holds so many of the set's rarest words that similar sets share one.
+    """
+    spark = docs.sparkSession
+    often = spark.sparkContext.broadcast(_frequencies(docs))
+
+    def describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for text, line, sizes, words in _sets(list(batch["text"])):
+                set_, more = _keys(sizes, words)
+                owner = np.repeat(np.arange(len(sizes)), sizes)
+                order = np.lexsort((words, often.value[_bucket(words)], owner))
+                keep = sizes - np.ceil(sizes * threshold - 1e-9).astype(np.int64) + 1
+                place = np.arange(len(words)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+                kept = (words[order[place < np.repeat(keep, sizes)]] >> np.uint64(32)).astype(np.uint32).view(np.int32)
+                yield pd.DataFrame({"id": batch["id"].to_numpy()[text], "digest": batch["digest"].to_numpy()[text],
+                                    "line": line, "set": set_, "more": more, "size": sizes,
+                                    "prefix": np.split(kept, np.cumsum(keep)[:-1])})
+
+    path = scratch_path(spark, "lines")
+    (docs.mapInPandas(describe, f"id {docs.schema['id'].dataType.simpleString()}, digest long, line int, set long, "
+                                "more long, size int, prefix array<int>").write.parquet(path))
+    return spark.read.parquet(path).withColumn("at", F.struct("id", "digest", "line"))
+
+
+def _words_of(docs: DataFrame, sets: DataFrame) -> DataFrame:
+    """The words of the sets with these keys."""
+    def all_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for _, _, sizes, words in _sets(batch["text"].to_pylist()):
+                keys, _ = _keys(sizes, words)
+                wanted = np.ones(len(keys), bool)
+                if shared is not None:
+                    found = np.minimum(np.searchsorted(shared.value, keys), len(shared.value) - 1)
+                    wanted = shared.value[found] == keys
+                offsets = np.concatenate([[0], np.cumsum(sizes[wanted])])
+                own = words[np.repeat(wanted, sizes)].view(np.int64)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(keys[wanted]), pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(own))],
+                    ["set", "words"])
+
+    shared, count = None, sets.count()
+    if 0 < count <= SENT:
+        shared = docs.sparkSession.sparkContext.broadcast(np.sort(sets.toArrow()["set"].to_numpy()))
+    found = docs.select("text").mapInArrow(all_of, "set long, words array<long>").join(sets, "set", "left_semi")
+    return materialize(found.groupBy("set").agg(F.first("words").alias("words")))
+
+
+def _similar(docs: DataFrame, lines: DataFrame, threshold: float) -> DataFrame:
     """Pairs of different sets (``one``, ``other``) whose similarity reaches the threshold."""
-    spark = lines.sparkSession
-    prefixes = (lines.select("set", F.size("tokens").alias("size"),
-                             F.posexplode(_rarest(F.col("tokens"), _frequencies(lines), threshold, spark))
-                             .alias("place", "word"))
-                .groupBy("word", "set", "size", "place").agg(F.lit(1).alias("one")).drop("one"))
-    one = prefixes.select("word", F.col("set").alias("one"), F.col("size").alias("n"), F.col("place").alias("i"))
-    other = prefixes.select("word", F.col("set").alias("other"), F.col("size").alias("m"), F.col("place").alias("j"))
-    n, m = F.col("n"), F.col("m")
-    overlap = _least((n + m) / (1 + threshold), threshold)
-    close = ((F.col("one") < F.col("other")) & (n >= _least(m, threshold)) & (m >= _least(n, threshold))
-             & (F.least(n - F.col("i"), m - F.col("j")) >= overlap))
-    pairs = materialize(one.join(other, "word").where(close).select("one", "other").distinct())
-    needed = materialize(pairs.select(F.explode(F.array("one", "other")).alias("set")).distinct())
-    if needed.count() <= SENT:
-        needed = F.broadcast(needed)
-    sets = materialize(lines.join(needed, "set", "left_semi").groupBy("set").agg(F.first("tokens").alias("tokens")))
-    both = (pairs.join(sets.select(F.col("set").alias("one"), F.col("tokens").alias("x")), "one")
-            .join(sets.select(F.col("set").alias("other"), F.col("tokens").alias("y")), "other"))
-    common = F.size(F.array_intersect("x", "y"))
-    return both.where(common >= _least(F.size("x") + F.size("y") - common, threshold)).select("one", "other")
+    # The size and the word's place share one number, which keeps the rows of the join short.
+    prefixes = (lines.dropDuplicates(["set"]).select("set", "size", F.posexplode("prefix").alias("place", "word"))
+                .select("word", "set", (F.col("size") * F.lit(1 << 32) + F.col("place")).alias("fit")))
+    x, y = prefixes.alias("x"), prefixes.alias("y")
+
+    def size(side: str) -> Column:
+        return F.shiftright(F.col(f"{side}.fit"), 32)
+
+    def left(side: str) -> Column:
+        return size(side) - F.col(f"{side}.fit").bitwiseAND(F.lit((1 << 32) - 1))
+
+    overlap = _least((size("x") + size("y")) / (1 + threshold), threshold)
+    close = ((F.col("x.set") < F.col("y.set")) & (size("x") >= _least(size("y"), threshold))
+             & (size("y") >= _least(size("x"), threshold)) & (F.least(left("x"), left("y")) >= overlap))
+    pairs = materialize(x.join(y, F.col("x.word") == F.col("y.word")).where(close)
+                        .select(F.col("x.set").alias("one"), F.col("y.set").alias("other")).distinct())
+    sets = _words_of(docs, materialize(pairs.select(F.explode(F.array("one", "other")).alias("set")).distinct()))
+    both = (pairs.join(sets.select(F.col("set").alias("one"), F.col("words").alias("a")), "one")
+            .join(sets.select(F.col("set").alias("other"), F.col("words").alias("b")), "other"))
+    common = F.size(F.array_intersect("a", "b"))
+    return both.where(common >= _least(F.size("a") + F.size("b") - common, threshold)).select("one", "other")
 
 
 def repeated_lines(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """Lines of ``docs`` (``id``, ``digest``, ``text``) that an earlier line resembles: their ``at``."""
-    lines = _lines(docs)
-    firsts = lines.groupBy("set").agg(F.min("at").alias("first"))
-    pairs = _similar(lines, threshold)
+    lines = _lines(docs, threshold)
+    firsts = lines.groupBy("set", "more").agg(F.min("at").alias("first"))
+    pairs = _similar(docs, lines, threshold)
     links = pairs.unionByName(pairs.select(F.col("one").alias("other"), F.col("other").alias("one")))
     before = (links.join(firsts.select(F.col("set").alias("other"), "first"), "other")
               .groupBy(F.col("one").alias("set")).agg(F.min("first").alias("before")))
-    known = firsts.join(before, "set", "left")
-    earliest = F.least("first", "before")
-    return lines.select("set", "at").join(known, "set").where(F.col("at") > earliest).select("at")
+    known = firsts.join(before, "set", "left").select("set", "more", F.least("first", "before").alias("earliest"))
+    return lines.select("set", "more", "at").join(known, ["set", "more"]).where(F.col("at") > F.col("earliest")).select("at")
 
 
 def deduplicate(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",

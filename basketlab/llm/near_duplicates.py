@@ -19,10 +19,11 @@ from functools import lru_cache
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
+from basketlab.llm.words import STEP, hashed_words, mixed
 from basketlab.session import materialize
 
 WORDS = 5
@@ -30,54 +31,37 @@ THRESHOLD = 0.8
 BANDS, ROWS = 12, 4
 COMMON = 0.01  # share of documents from which a run of words counts as common
 BUCKET_BITS = 18
-BLOCK = 2_000_000  # characters handled at once
 SENT = 1_000_000  # most keys of fixed size sent to every task
-_STEP, _MIX = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD6E8FEB86659FD93)
+APART = 14  # most of 48 sample bits in which candidates differ; at a similarity of 0.8 about 5 do
 
 
-def _mixed(h: np.ndarray) -> np.ndarray:
-    h = (h ^ (h >> np.uint64(32))) * _MIX
-    return h ^ (h >> np.uint64(29))
+def _shingles(texts: list[str]) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Runs of five words of whole texts, in blocks: first text, owner of each run, hashes.
 
-
-def _weights(texts: list[str]) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
-    """Distinct shingles of whole texts, in blocks: first text, owners, shingles, counts.
-
-    Words are what blanks and control characters separate. A text of fewer than five
-    words has one shingle, one without words has none.
+    A text of fewer than five words has one run, one without words has none.
     """
-    at = 0
-    while at < len(texts):
-        end, size = at, 0
-        while end < len(texts) and (size < BLOCK or end == at):
-            size += len(texts[end])
-            end += 1
-        parts = [(t + "\n").encode("utf-8", "surrogatepass") for t in texts[at:end]]
-        points = np.frombuffer(b"\n" + b"".join(parts), np.uint8)
-        blank = points <= 32
-        begins = np.flatnonzero(blank[:-1] & ~blank[1:]) + 1
-        if len(begins):
-            place = np.arange(len(points)) - np.repeat(
-                np.append(0, begins), np.diff(np.concatenate([[0], begins, [len(points)]])))
-            letters = _mixed((points + np.uint64(1)) * _STEP + place.astype(np.uint64))
-            letters[blank] = 0
-            words = _mixed(np.add.reduceat(letters, begins))
-            edges = np.searchsorted(begins, np.cumsum([1] + [len(p) for p in parts]))
-            counts = np.diff(edges)
-            owner = np.repeat(np.arange(len(parts)), counts)
-            left = edges[1:][owner] - np.arange(len(words))  # words from here to the text's end
-            runs = np.zeros(len(words), np.uint64)
-            for k in range(WORDS):
-                ahead = np.zeros(len(words), np.uint64)
-                ahead[:len(words) - k] = words[k:]
-                runs = np.where(left > k, _mixed(runs * _STEP + ahead), runs)
-            keep = (left >= WORDS) | ((counts[owner] < WORDS) & (left == counts[owner]))
-            owner, runs = owner[keep], runs[keep]
-            order = np.lexsort((runs, owner))
-            owner, runs = owner[order], runs[order]
-            new = np.flatnonzero(np.append(True, (owner[1:] != owner[:-1]) | (runs[1:] != runs[:-1])))
-            yield at, owner[new], runs[new], np.diff(np.append(new, len(runs)))
-        at = end
+    for block in hashed_words(texts):
+        words = block.hashes
+        if not len(words):
+            continue
+        edges = np.searchsorted(block.begins, block.starts)
+        counts = np.diff(edges)
+        owner = np.repeat(np.arange(block.count), counts)
+        left = edges[1:][owner] - np.arange(len(words))  # words from here to the text's end
+        runs = np.zeros(len(words), np.uint64)
+        for k in range(WORDS):
+            some = len(words) - k
+            runs[:some] = np.where(left[:some] > k, mixed(runs[:some] * STEP + words[k:]), runs[:some])
+        keep = (left >= WORDS) | ((counts[owner] < WORDS) & (left == counts[owner]))
+        yield block.first, owner[keep], runs[keep]
+
+
+def _distinct(owner: np.ndarray, runs: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct runs of each text, sorted, and how often each occurs."""
+    order = np.lexsort((runs, owner))
+    owner, runs = owner[order], runs[order]
+    new = np.flatnonzero(np.append(True, (owner[1:] != owner[:-1]) | (runs[1:] != runs[:-1])))
+    return owner[new], runs[new], np.diff(np.append(new, len(runs)))
 
 
 class Rarity:
@@ -106,7 +90,7 @@ def _common_shingles(docs: DataFrame) -> Rarity:
     def buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(1 << BUCKET_BITS, np.int64)
         for batch in batches:
-            for _, _, shingles, _ in _weights(batch["text"].to_pylist()):
+            for _, _, shingles in _shingles(batch["text"].to_pylist()):
                 total += np.bincount((shingles >> down).astype(np.int64), minlength=len(total))
         full = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(full), pa.array(total[full])], ["key", "n"])
@@ -122,8 +106,11 @@ def _common_shingles(docs: DataFrame) -> Rarity:
 
     def single(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for _, _, shingles, _ in _weights(batch["text"].to_pylist()):
-                keys, n = np.unique(shingles[full[(shingles >> down).astype(np.int64)]], return_counts=True)
+            for _, owner, shingles in _shingles(batch["text"].to_pylist()):
+                own = full[(shingles >> down).astype(np.int64)]
+                if not own.any():
+                    continue
+                keys, n = np.unique(_distinct(owner[own], shingles[own])[1], return_counts=True)
                 yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(n)], ["key", "n"])
 
     table = counted(single)
@@ -137,40 +124,47 @@ def _variates() -> tuple[np.ndarray, np.ndarray]:
     return rng.gamma(2, 1, 1 << 16) + 1e-9, np.log(rng.gamma(2, 1, 1 << 16) + 1e-300)
 
 
-def _bands(texts: list[str], rarity: Rarity) -> np.ndarray:
-    """Band hashes of each text, by improved consistent weighted sampling."""
-    out = np.zeros((len(texts), BANDS), np.uint64)
+def _samples(texts: list[str], rarity: Rarity) -> np.ndarray:
+    """Improved consistent weighted sampling: for each text its bands, a bit of every sample, its weight's class."""
+    out = np.zeros((len(texts), BANDS + 2), np.uint64)
     gamma, log_gamma = _variates()
     low = np.uint64(0xFFFF)
-    for first, owner, shingles, counts in _weights(texts):
-        logs = np.log(counts * rarity(shingles))
+    for first, owner, shingles in _shingles(texts):
+        owner, shingles, counts = _distinct(owner, shingles)
+        weights = counts * rarity(shingles)
+        logs = np.log(weights)
         starts = np.flatnonzero(np.append(True, owner[1:] != owner[:-1]))
         rows = first + owner[starts]
+        bits = np.zeros(len(rows), np.uint64)
         for band in range(BANDS):
             joined = np.full(len(rows), np.uint64(band + 1))
             for row in range(ROWS):
-                draw = _mixed(shingles + np.uint64((band * ROWS + row + 1) * int(_STEP) % 2**64))
+                draw = mixed(shingles + np.uint64((band * ROWS + row + 1) * int(STEP) % 2**64))
                 r = gamma[(draw & low).astype(np.int64)]
                 shift = (draw >> np.uint64(32)) / 2.0 ** 32
                 step = np.floor(logs / r + shift)
                 value = log_gamma[(draw >> np.uint64(16) & low).astype(np.int64)] - r * (step - shift + 1)
                 # The least value stands for the sampled shingle and its step.
-                joined = _mixed(joined * _STEP + np.minimum.reduceat(value, starts).view(np.uint64))
+                sample = np.minimum.reduceat(value, starts).view(np.uint64)
+                joined = mixed(joined * STEP + sample)
+                bits = bits << np.uint64(1) | mixed(sample) >> np.uint64(63)
             out[rows, band] = joined
+        out[rows, BANDS] = bits
+        out[rows, BANDS + 1] = 1 + np.floor(np.log(np.add.reduceat(weights, starts) + 1) / -np.log(THRESHOLD))
     return out
 
 
 def _nodes(docs: DataFrame, rarity) -> DataFrame:
-    """A row for each distinct text with words: ``node`` and its ``bands``."""
+    """A row for each distinct text with words: ``node`` and its ``samples``."""
     @F.arrow_udf("array<long>")
     def sketch(texts: pa.Array) -> pa.Array:
-        values = texts.to_pylist()
-        bands = _bands(values, rarity.value).view(np.int64)
-        some = bands.any(axis=1)
-        offsets = np.concatenate([[0], np.cumsum(some * BANDS)])
-        return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(bands[some].ravel()))
+        samples = _samples(texts.to_pylist(), rarity.value).view(np.int64)
+        some = samples[:, -1] > 0
+        offsets = np.concatenate([[0], np.cumsum(some * samples.shape[1])])
+        return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(samples[some].ravel()))
 
-    return docs.select("node", sketch("text").alias("bands")).groupBy("node").agg(F.first("bands").alias("bands"))
+    return (docs.select("node", sketch("text").alias("samples")).where(F.size("samples") > 0)
+            .groupBy("node").agg(F.first("samples").alias("samples")))
 
 
 def _vectors(docs: DataFrame, nodes: DataFrame, rarity) -> DataFrame:
@@ -178,7 +172,8 @@ def _vectors(docs: DataFrame, nodes: DataFrame, rarity) -> DataFrame:
     @F.pandas_udf("shingles array<long>, weights array<float>")
     def weigh(series: pd.Series) -> pd.DataFrame:
         shingles, weights = [np.zeros(0, np.int64)] * len(series), [np.zeros(0, np.float32)] * len(series)
-        for first, owner, found, counts in _weights(list(series)):
+        for first, owner, found in _shingles(list(series)):
+            owner, found, counts = _distinct(owner, found)
             value = (counts * rarity.value(found)).astype(np.float32)
             cuts = np.flatnonzero(np.append(True, owner[1:] != owner[:-1]))
             for row, s, w in zip(owner[cuts], np.split(found.view(np.int64), cuts[1:]), np.split(value, cuts[1:])):
@@ -211,6 +206,11 @@ def _verified(docs: DataFrame, pairs: DataFrame, rarity, threshold: float) -> Da
     return materialize(both.where(_jaccard("x", "y") >= threshold - 1e-6).select("a", "b"))
 
 
+def _alike(one: str, other: str) -> Column:
+    """Whether so many sample bits agree that two texts can be similar."""
+    return F.bit_count(F.col(one).bitwiseXOR(F.col(other))) <= APART
+
+
 def components(links: DataFrame) -> DataFrame:
     """Connected components of the links ``a``, ``b``: ``node`` and its ``group``, the least node.
 
@@ -241,23 +241,30 @@ def group_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
     texts = docs.select(F.col(id_col).alias("id"), F.coalesce(text_col, F.lit("")).alias("text"))
     texts = texts.withColumn("node", F.md5("text"))
     rarity = docs.sparkSession.sparkContext.broadcast(_common_shingles(texts))
-    bands = materialize(_nodes(texts, rarity)).select("node", F.posexplode("bands").alias("band", "key"))
-    shared = bands.groupBy("band", "key").agg(
+    nodes = materialize(_nodes(texts, rarity))
+    size = F.get("samples", BANDS + 1)
+    # Similar texts have weights of the same class or of neighbouring ones.
+    bands = (nodes.select("node", F.get("samples", BANDS).alias("bits"), size.alias("class"),
+                          F.posexplode(F.slice("samples", 1, BANDS)).alias("band", "key"))
+             .withColumn("class", F.explode(F.array("class", F.col("class") + 1))))
+    bands = bands.select("node", "bits", "band", F.xxhash64("band", "key", "class").alias("key"))
+    shared = bands.groupBy("key").agg(
         # Bands choose their centres in four different orders.
-        F.min(F.struct(F.xxhash64("node", F.col("band") % 4), "node"))["node"].alias("centre"),
+        F.min(F.struct(F.xxhash64("node", F.col("band") % 4), "node", "bits")).alias("centre"),
         F.count(F.lit(1)).alias("n")).where(F.col("n") > 1)
-    members = materialize(bands.join(shared, ["band", "key"]))
-    links = _verified(texts, members.where(F.col("node") != F.col("centre"))
+    centres = shared.select("key", F.col("centre.node").alias("centre"), F.col("centre.bits").alias("centre_bits"))
+    members = materialize(bands.join(centres, "key"))
+    links = _verified(texts, members.where((F.col("node") != F.col("centre")) & _alike("bits", "centre_bits"))
                       .select(F.col("node").alias("a"), F.col("centre").alias("b")), rarity, threshold)
     groups = components(links)
 
     known = members.join(groups, "node", "left").withColumn("group", F.coalesce("group", "node"))
-    main = known.where(F.col("node") == F.col("centre")).select("band", "key", F.col("group").alias("main"))
-    known = materialize(known.join(main, ["band", "key"]).select("band", "key", "node", "centre", "group", "main"))
-    apart = known.where(F.col("group") != F.col("main"))
-    rest = (apart.select("band", "key", "centre", F.col("node").alias("a"), F.col("group").alias("group_a"))
-            .join(known.select("band", "key", F.col("node").alias("b"), F.col("group").alias("group_b")), ["band", "key"])
-            .where((F.col("group_a") != F.col("group_b")) & (F.col("b") != F.col("centre"))))
+    main = known.where(F.col("node") == F.col("centre")).select("key", F.col("group").alias("main"))
+    known = materialize(known.join(main, "key").select("key", "node", "bits", "centre", "group", "main"))
+    apart = known.where(F.col("group") != F.col("main")).select(
+        "key", F.col("node").alias("a"), F.col("bits").alias("bits_a"), F.col("group").alias("group_a"))
+    rest = (apart.join(known.select("key", "centre", F.col("node").alias("b"), "bits", "group"), "key")
+            .where((F.col("group_a") != F.col("group")) & (F.col("b") != F.col("centre")) & _alike("bits_a", "bits")))
     more = _verified(texts, rest.select("a", "b"), rarity, threshold)
     if not more.isEmpty():
         groups = components(links.unionByName(more))
