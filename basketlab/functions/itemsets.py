@@ -40,13 +40,10 @@ def render_itemset(col: Column | str) -> Column:
 def ceil_div(numerator: Column, denominator: Column) -> Column:
     """Exact integer ceil(a / b) for non-negative a and positive b.
 
-    The dividend is first rounded up to a multiple of b, so the division that
-    follows is exact; no floating-point rounding can move the result.
+    Decimals of up to 38 digits keep sums and products of 64-bit integers exact.
     """
-    a = numerator.cast("long")
-    b = denominator.cast("long")
-    top = a + b - F.lit(1)
-    return ((top - F.pmod(top, b)) / b).cast("long")
+    a, b = numerator.cast("decimal(38,0)"), denominator.cast("decimal(38,0)")
+    return F.call_function("div", a + b - F.lit(1), b)
 
 
 def support_for(n_baskets: int, divisor: int, minimum: int = 5) -> int:

@@ -59,6 +59,11 @@ def chunk_by_key(pairs: DataFrame, num_chunks: int) -> DataFrame:
     return pairs.withColumn(CHUNK, F.pmod(F.col(BASKET), F.lit(num_chunks)).cast("long"))
 
 
+def chunk_by_hash(pairs: DataFrame, num_chunks: int) -> DataFrame:
+    """Add ``chunk_id`` = hash of the basket key mod ``num_chunks``, for keys of any type."""
+    return pairs.withColumn(CHUNK, F.pmod(F.xxhash64(BASKET), F.lit(num_chunks)))
+
+
 def basket_sizes(pairs: DataFrame, group_cols: tuple[str, ...] | list[str] = ()) -> DataFrame:
     """``(group..., basket_id, n_items)``, one row per basket."""
     return pairs.groupBy(*group_cols, BASKET).agg(F.count(F.lit(1)).cast("long").alias("n_items"))
@@ -93,7 +98,8 @@ def chunk_thresholds(chunked: DataFrame, support: int) -> DataFrame:
     with_total = per_chunk.withColumn("_total", F.sum("n_baskets").over(everything))
     return with_total.select(
         CHUNK, "n_baskets",
-        ceil_div(F.lit(int(support)) * F.col("n_baskets"), F.col("_total")).alias("threshold"))
+        ceil_div(F.lit(int(support)).cast("decimal(19,0)") * F.col("n_baskets").cast("decimal(19,0)"),
+                 F.col("_total")).alias("threshold"))
 
 
 def group_thresholds(pairs: DataFrame, group_cols: list[str], divisor: int,

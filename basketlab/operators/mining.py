@@ -158,14 +158,18 @@ def level_wise(pairs: DataFrame, keep: Keep, group_cols: list[str] | tuple[str,
     ext2 = (occ1.select(*keys, F.col("_i").alias("a"))
             .join(occ1.select(*keys, F.col("_i").alias("b")), keys)
             .where(F.col("a") < F.col("b")))
+    if max_size != 2:
+        ext2 = ext2.persist(StorageLevel.MEMORY_AND_DISK)  # counted and then filtered
     c2 = ext2.groupBy(*g, "a", "b").agg(F.count(F.lit(1)).cast("long").alias(SUPPORT)) \
         .select(*g, F.array("a", "b").alias(ITEMSET), SUPPORT)
     l2, n2 = _store(keep(c2, 2, codes))
     coded_levels: list[DataFrame] = []
     if n2 > 0:
         coded_levels.append(l2.withColumn("k", F.lit(2).cast("long")))
+    if n2 > 0 and max_size != 2:
         survivors2 = l2.select(*g, F.element_at(ITEMSET, 1).alias("a"), F.element_at(ITEMSET, 2).alias("b"))
         occ2, n_steps = _store(join_bounded(ext2, survivors2, [*g, "a", "b"], "left_semi", n2))
+        release(ext2)
         pair_steps = occ2.select(*keys, F.col("a").alias("_last"), F.col("b").alias("_next"))
         steps_table = None
         occ_k = occ2.select(*keys, F.array("a", "b").alias(ITEMSET), F.col("b").alias("_last"))
@@ -191,6 +195,9 @@ def level_wise(pairs: DataFrame, keep: Keep, group_cols: list[str] | tuple[str,
                 release(ext)
                 break
             coded_levels.append(lk.withColumn("k", F.lit(k + 1).cast("long")))
+            if k + 1 == max_size:
+                release(ext)
+                break
             next_occ = materialize(join_bounded(ext, lk.select(*g, ITEMSET), [*g, ITEMSET],
                                                 "left_semi", nk))
             release(ext)
@@ -217,36 +224,15 @@ def frequent_itemsets(pairs: DataFrame, support, group_cols: list[str] | tuple[s
     return level_wise(pairs, _threshold_keep(support, list(group_cols)), group_cols, max_size)
 
 
-# With a local threshold of 1 every subset of a basket is locally frequent, so
-# a basket larger than this would make the unbounded search explode.
-THRESHOLD_ONE_MAX_BASKET = 20
-
-
-class UnboundedSearchError(ValueError):
-    """A chunk's threshold is 1 and it holds a basket too large for an unbounded search."""
-
-
 def local_frequent_itemsets(chunked: DataFrame, support: int,
                             max_size: int | None = None) -> DataFrame:
     """SON pass 1 per chunk: itemsets reaching ceil(s * n_p / N) in chunk p.
 
     Returns ``(chunk_id, itemset, k, local_support)`` with exact local counts.
-    Raises ``UnboundedSearchError`` when a chunk's threshold is 1 and one of its
-    baskets has more than ``THRESHOLD_ONE_MAX_BASKET`` items, unless ``max_size``
-    bounds the search: use fewer chunks, a higher support, or ``max_size``.
+    In a chunk whose threshold is 1 every subset of a basket is frequent, 2^n of
+    them for n items; ``max_size`` bounds the search where that is too much.
     """
-    thresholds = materialize(chunk_thresholds(chunked, support).select(CHUNK, "threshold"))
-    if max_size is None:
-        ones = thresholds.where(F.col("threshold") == 1).select(CHUNK)
-        if not ones.isEmpty():
-            largest = (chunked.join(ones, CHUNK, "left_semi").groupBy(CHUNK, BASKET)
-                       .agg(F.count(F.lit(1)).alias("_n")).agg(F.max("_n")).first()[0])
-            if largest is not None and largest > THRESHOLD_ONE_MAX_BASKET:
-                raise UnboundedSearchError(
-                    f"a chunk has threshold 1 and a basket of {largest} items, so every one of its "
-                    f"2^{largest} subsets would be a candidate; use fewer chunks, a higher support "
-                    "or max_size")
-    keep = _threshold_keep(thresholds, [CHUNK])
+    keep = _threshold_keep(chunk_thresholds(chunked, support).select(CHUNK, "threshold"), [CHUNK])
     return level_wise(chunked, keep, [CHUNK], max_size, support_name="local_support")
 
 
@@ -256,48 +242,31 @@ def candidate_itemsets(chunked: DataFrame, support: int, max_size: int | None =
     return local.select(ITEMSET, "k").distinct()
 
 
-def count_family(pairs: DataFrame, family: DataFrame,
-                 group_cols: list[str] | tuple[str, ...] = ()) -> DataFrame:
-    """Exact support, per group, of each itemset of a subset-closed family.
+def candidate_counts(chunked: DataFrame, support: int, max_size: int | None = None) -> DataFrame:
+    """Both SON passes in one search: each candidate's count in every chunk that holds it.
 
-    ``family`` holds ``(itemset, k)`` and must contain every non-empty subset
-    of its members (SON candidates do). The same level-wise walk is used, but
-    an itemset survives when it belongs to the family rather than when it
-    reaches a threshold; itemsets found in no basket of a group get no row.
+    An itemset that reaches the threshold of any chunk stays in the search of all
+    chunks. So do its subsets, which reach it too, and every count is exact.
+    Returns ``(chunk_id, itemset, k, local_count)`` without zeros.
     """
-    fam, _ = _store(family.select(ITEMSET, F.col("k").cast("long")).distinct())
-    sizes = {r["k"]: r["n"] for r in fam.groupBy("k").agg(F.count(F.lit(1)).alias("n")).collect()}
-
-    coded_family: list[DataFrame] = []
+    reached = _threshold_keep(chunk_thresholds(chunked, support).select(CHUNK, "threshold"), [CHUNK])
 
     def keep(counts: DataFrame, k: int, codes: DataFrame | None) -> DataFrame:
-        if codes is None:
-            members = fam.where(F.col("k") == k).select(ITEMSET)
-        else:
-            if not coded_family:
-                # Written in item codes once, for every later level; members
-                # with an item that has no code cannot occur and drop out.
-                spread = fam.where(F.col("k") >= 2).select(ITEMSET, "k", F.explode(ITEMSET).alias(ITEM))
-                coded_family.append(materialize(
-                    spread.join(codes, ITEM).groupBy(ITEMSET, "k")
-                    .agg(F.array_sort(F.collect_list(CODE)).alias("_codes"))
-                    .where(F.size("_codes") == F.col("k"))
-                    .select(F.col("_codes").alias(ITEMSET), "k")))
-            members = coded_family[0].where(F.col("k") == k).select(ITEMSET)
-        return join_bounded(counts, members, [ITEMSET], "left_semi", sizes.get(k, 0))
-    return level_wise(pairs, keep, group_cols, max(sizes) if sizes else 1)
-
-
-def chunk_candidate_counts(chunked: DataFrame, candidates: DataFrame) -> DataFrame:
-    """SON pass 2 per chunk: each candidate's count in every non-empty chunk, zeros included."""
-    counted = count_family(chunked, candidates, [CHUNK])
+        counts = materialize(counts)
+        return counts.join(reached(counts, k, codes).select(ITEMSET).distinct(), ITEMSET, "left_semi")
+    return level_wise(chunked, keep, [CHUNK], max_size, support_name="local_count")
+
+
+def chunk_candidate_counts(chunked: DataFrame, support: int, max_size: int | None = None) -> DataFrame:
+    """Each candidate's count in every non-empty chunk, zeros included."""
+    counted = materialize(candidate_counts(chunked, support, max_size))
     # The number of chunks is the caller's parameter, so this list is bounded.
     chunk_ids = [r[CHUNK] for r in chunked.select(CHUNK).distinct().collect()]
-    grid = candidates.select(ITEMSET, F.col("k").cast("long").alias("k")).withColumn(
-        CHUNK, F.explode(F.array(*[F.lit(int(c)).cast("long") for c in chunk_ids])))
-    return (grid.join(counted.select(CHUNK, ITEMSET, SUPPORT), [CHUNK, ITEMSET], "left")
-            .select(F.col(CHUNK).cast("long").alias(CHUNK), ITEMSET, "k",
-                    F.coalesce(F.col(SUPPORT), F.lit(0)).cast("long").alias("local_count")))
+    grid = counted.select(ITEMSET, "k").distinct().withColumn(
+        CHUNK, F.explode(F.array(*[F.lit(int(c)).cast("long") for c in chunk_ids]).cast("array<long>")))
+    return (grid.join(counted.select(F.col(CHUNK).cast("long").alias(CHUNK), ITEMSET, "local_count"),
+                      [CHUNK, ITEMSET], "left")
+            .select(CHUNK, ITEMSET, "k", F.coalesce("local_count", F.lit(0)).cast("long").alias("local_count")))
 
 
 def merge_counts(chunk_counts: DataFrame, support: int) -> DataFrame:
@@ -311,10 +280,35 @@ def son_frequent_itemsets(chunked: DataFrame, support: int,
                           max_size: int | None = None) -> tuple[DataFrame, DataFrame]:
     """The two-pass SON method: ``(candidates, frequent itemsets)``.
 
-    Pass 1 mines each chunk at its scaled threshold; pass 2 recounts every
-    candidate over all baskets and keeps those reaching ``support``.
+    Candidates reach the scaled threshold of at least one chunk; of these, the
+    itemsets whose counts sum to ``support`` over all chunks are frequent.
+    """
+    totals = materialize(merge_counts(candidate_counts(chunked, support, max_size), support))
+    return totals.select(ITEMSET, "k"), totals.where("frequent").select(ITEMSET, "k", SUPPORT)
+
+
+def _without_one_item(found: DataFrame) -> DataFrame:
+    """Each itemset of two or more items, once without each of its items: ``rest`` and ``item``."""
+    return (found.where(F.size(ITEMSET) > 1).select(ITEMSET, SUPPORT, F.explode(ITEMSET).alias(ITEM))
+            .withColumn("rest", F.array_remove(ITEMSET, F.col(ITEM))))
+
+
+def closed_itemsets(found: DataFrame) -> DataFrame:
+    """Of all frequent itemsets, those that no larger itemset with the same support contains."""
+    covered = _without_one_item(found).select(F.col("rest").alias(ITEMSET), SUPPORT)
+    return found.join(covered, [ITEMSET, SUPPORT], "left_anti").select(found.columns)
+
+
+def association_rules(found: DataFrame, n_baskets: int, percent: int = 50) -> DataFrame:
+    """Rules ``antecedent`` -> ``consequent`` with a confidence of at least ``percent``.
+
+    ``found`` holds all frequent itemsets with exact supports, so the supports of both
+    sides are looked up, not counted again.
     """
-    candidates = materialize(candidate_itemsets(chunked, support, max_size))
-    totals = merge_counts(chunk_candidate_counts(chunked, candidates), support)
-    frequent = totals.where("frequent").select(ITEMSET, "k", SUPPORT)
-    return candidates, frequent
+    whole = found.select(F.col(ITEMSET).alias("rest"), F.col(SUPPORT).alias("_of"))
+    single = found.where(F.size(ITEMSET) == 1).select(F.element_at(ITEMSET, 1).alias(ITEM), F.col(SUPPORT).alias("_with"))
+    rules = (_without_one_item(found).join(whole, "rest").where(F.col(SUPPORT) * 100 >= F.col("_of") * percent)
+             .join(single, ITEM))
+    confidence = F.col(SUPPORT) / F.col("_of")
+    return rules.select(F.col("rest").alias("antecedent"), F.col(ITEM).alias("consequent"), SUPPORT,
+                        confidence.alias("confidence"), (confidence / (F.col("_with") / n_baskets)).alias("lift"))

@@ -13,7 +13,9 @@ into two chunks by the basket's rank in code-point order of its key.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from basketlab.functions.itemsets import canonical_itemset, fraction_support, support_for
@@ -28,6 +30,7 @@ from basketlab.sources.tables import table
 USER_DIVISOR = 1000
 BUSINESS_DIVISOR = 100
 NUM_CHUNKS = 2
+CHUNK_CHOICES = (1, 2, 4, 8)
 PROBE_ITEMS = 8
 TOP_PAIRS = 100
 SWEEP_FRACTIONS = (0.004, 0.002, 0.001)
@@ -231,8 +234,7 @@ def two_pass_candidates_case2(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def _candidate_counts(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, int]:
     chunked, s = _case1_chunked(spark, tables_dir)
-    candidates = materialize(M.candidate_itemsets(chunked, s))
-    return materialize(M.chunk_candidate_counts(chunked, candidates)), s
+    return materialize(M.chunk_candidate_counts(chunked, s)), s
 
 
 def chunk_candidate_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -254,6 +256,45 @@ def candidate_false_positives(spark: SparkSession, tables_dir: str) -> DataFrame
     return merged.where(~F.col("frequent")).select(M.ITEMSET, "k", M.SUPPORT)
 
 
+def frequent_itemsets_case2_two_pass(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Frequent itemsets of business baskets by the two-pass method, checked against one search.
+
+    The candidates are written to ``out_dir``. Any difference raises ``ValueError``.
+    """
+    pairs, n = _stored_pairs(business_basket_pairs(spark, tables_dir))
+    s = support_for(n, BUSINESS_DIVISOR)
+    candidates, frequent = M.son_frequent_itemsets(materialize(B.chunk_by_rank(pairs, NUM_CHUNKS)), s)
+    candidates.write.mode("overwrite").parquet(out_dir or scratch_path(spark, "two_pass_candidates"))
+    frequent, whole = _itemset_cols(frequent), materialize(_itemset_cols(M.frequent_itemsets(pairs, s)))
+    if not (frequent.exceptAll(whole).isEmpty() and whole.exceptAll(frequent).isEmpty()):
+        raise ValueError("the two-pass method and the search over all baskets disagree")
+    return frequent
+
+
+def two_pass_candidates_by_chunks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Candidates and false positives of user baskets for 1, 2, 4 and 8 hash chunks."""
+    pairs, n = _stored_pairs(user_basket_pairs(spark, tables_dir))
+    s = support_for(n, 200, 32)
+    rows = []
+    for chunks in CHUNK_CHOICES:
+        totals = M.merge_counts(M.candidate_counts(B.chunk_by_hash(pairs, chunks), s), s)
+        rows.append(totals.agg(F.lit(chunks).cast("long").alias("n_chunks"), F.count(F.lit(1)).alias("n_candidates"),
+                               F.count_if(~F.col("frequent")).alias("n_false_positives")))
+    return reduce(DataFrame.unionByName, rows)
+
+
+def association_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Users who reviewed these businesses also reviewed that one, in at least half of the cases."""
+    pairs, n = _stored_pairs(user_basket_pairs(spark, tables_dir))
+    found = materialize(_itemset_cols(M.frequent_itemsets(pairs, support_for(n, USER_DIVISOR))))
+    return M.association_rules(found, n)
+
+
+def closed_itemsets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Frequent itemsets of user baskets that no larger one with the same support contains."""
+    return M.closed_itemsets(_case1_frequent(spark, tables_dir))
+
+
 # ---------------------------------------------------------------- presentation
 
 def level_lists(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -296,16 +337,15 @@ def support_sweep(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     pairs, n = _stored_pairs(user_basket_pairs(spark, tables_dir))
     supports = [(f, fraction_support(n, f)) for f in SWEEP_FRACTIONS]
-    lowest = min(s for _, s in supports)
-    found = materialize(M.frequent_itemsets(pairs, lowest))
-    rows = F.array(*[F.struct(F.lit(f).cast("double").alias("f"), F.lit(s).cast("long").alias("support"))
-                     for f, s in supports])
-    grid = found.sparkSession.range(1).select(F.explode(rows).alias("_t")).select("_t.*")
-    joined = grid.join(found.select("k", F.col(M.SUPPORT).alias("_s")),
-                       F.col("_s") >= F.col("support"), "left")
-    return joined.groupBy("f", "support").agg(
-        F.count("_s").cast("long").alias("n_itemsets"),
-        F.coalesce(F.max("k"), F.lit(0)).cast("long").alias("max_k"))
+    found = M.frequent_itemsets(pairs, min(s for _, s in supports))
+
+    def at(f: float, s: int) -> Column:
+        held = F.col(M.SUPPORT) >= s
+        return F.struct(F.lit(f).cast("double").alias("f"), F.lit(s).cast("long").alias("support"),
+                        F.count_if(held).alias("n_itemsets"),
+                        F.coalesce(F.max(F.when(held, F.col("k"))), F.lit(0)).cast("long").alias("max_k"))
+
+    return found.agg(F.array(*[at(f, s) for f, s in supports]).alias("_all")).select(F.inline("_all"))
 
 
 def top_frequent_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:

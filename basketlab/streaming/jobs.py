@@ -128,24 +128,28 @@ def frequent_pairs_from_log(spark: SparkSession, log_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- check-ins
 
-def deduplicated_checkins(stream: DataFrame, delay: str = "1 hour") -> DataFrame:
-    """Drop repeated deliveries of a check-in event (same checkin_id)."""
-    return stream.withWatermark("ingest_ts", delay).dropDuplicatesWithinWatermark(["checkin_id"])
+def deduplicated_checkins(stream: DataFrame) -> DataFrame:
+    """Drop repeated deliveries of a check-in event (same checkin_id).
+
+    There is no watermark: it would drop first deliveries that come late. The state
+    holds every id seen, so large streams need the RocksDB state store.
+    """
+    return stream.dropDuplicates(["checkin_id"])
 
 
-def start_checkin_dedup(stream: DataFrame, checkpoint: str, out_dir: str, delay: str = "1 hour",
+def start_checkin_dedup(stream: DataFrame, checkpoint: str, out_dir: str,
                         available_now: bool = True) -> StreamingQuery:
     """Deliver each check-in event exactly once to a parquet table."""
-    writer = deduplicated_checkins(stream, delay).writeStream.format("parquet").option("path", out_dir)
+    writer = deduplicated_checkins(stream).writeStream.format("parquet").option("path", out_dir)
     return _run(writer.outputMode("append"), checkpoint, available_now)
 
 
-def start_late_checkins(stream: DataFrame, checkpoint: str, out_dir: str, delay: str = "1 hour",
+def start_late_checkins(stream: DataFrame, checkpoint: str, out_dir: str,
                         late_after_seconds: int = LATE_AFTER_SECONDS,
                         available_now: bool = True) -> StreamingQuery:
     """Side output: events that arrived more than ``late_after_seconds`` after they happened."""
     delay_micros = F.unix_micros("ingest_ts") - F.unix_micros("checkin_ts")
-    late = (deduplicated_checkins(stream, delay)
+    late = (deduplicated_checkins(stream)
             .where(delay_micros > F.lit(late_after_seconds * 1_000_000))
             .withColumn("lateness_seconds", F.floor(delay_micros / F.lit(1_000_000)).cast("long"))
             .select("checkin_id", "business_id", "checkin_ts", "ingest_ts", "lateness_seconds"))
@@ -153,10 +157,10 @@ def start_late_checkins(stream: DataFrame, checkpoint: str, out_dir: str, delay:
     return _run(writer.outputMode("append"), checkpoint, available_now)
 
 
-def start_visit_log(stream: DataFrame, checkpoint: str, out_dir: str, delay: str = "1 hour",
+def start_visit_log(stream: DataFrame, checkpoint: str, out_dir: str,
                     available_now: bool = True) -> StreamingQuery:
     """Append each deduplicated visit with a user as (day start, user_id, business_id)."""
-    visits = (deduplicated_checkins(stream, delay).where(F.col("user_id").isNotNull())
+    visits = (deduplicated_checkins(stream).where(F.col("user_id").isNotNull())
               .select(utc_day_start("checkin_ts").alias("window_start"), "user_id", "business_id"))
     writer = visits.writeStream.format("parquet").option("path", out_dir)
     return _run(writer.outputMode("append"), checkpoint, available_now)

@@ -10,6 +10,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from basketlab.functions.itemsets import ceil_div
 from basketlab.operators import baskets as B
 from basketlab.operators import mining as M
 from basketlab.operators import report as R
@@ -97,9 +98,11 @@ def test_chunk_thresholds_exact_integers(spark):
     df = spark.createDataFrame(rows, "basket_id string, item string, chunk_id long")
     got = {r.chunk_id: r.threshold for r in B.chunk_thresholds(df, 3).collect()}
     assert got == {0: 1, 1: 1, 2: 1, 3: 2}
-    # N = 12 gives 1, 2, 2, 3 for n_p = 4, 5, 8, 9 (taken one at a time).
-    for n_p, expected in [(4, 1), (5, 2), (8, 2), (9, 3)]:
-        assert -(-3 * n_p // 12) == expected
+    # Quotients that floating-point division rounds down, and products beyond 64 bits.
+    row = spark.range(1).select(
+        ceil_div(F.lit(11502859).cast("decimal(19,0)") * F.lit(6933276855).cast("decimal(19,0)"), F.lit(11502858029)),
+        *[ceil_div(F.lit(3 * n), F.lit(12)) for n in (4, 5, 8, 9)]).first()
+    assert tuple(row) == (6933278, 1, 2, 2, 3)
 
 
 def test_support_must_be_positive(spark):
@@ -182,10 +185,35 @@ def test_bucketed_pair_steps_give_same_result(spark, monkeypatch):
     assert not [t for t in spark.catalog.listTables() if t.name.startswith("basketlab_")]
 
 
-def test_threshold_one_with_large_basket_is_refused(spark):
-    rows = [("big", f"i{j:02d}") for j in range(25)] + [(f"b{n}", "i00") for n in range(3)]
+def test_threshold_one_returns_every_subset(spark):
+    rows = [("big", f"i{j}") for j in range(7)] + [("b", "i0")]
     chunked = _pairs(spark, rows).withColumn(B.CHUNK, F.lit(0).cast("long"))
-    with pytest.raises(M.UnboundedSearchError):
-        M.local_frequent_itemsets(chunked, 1)
-    bounded = M.local_frequent_itemsets(chunked, 1, max_size=2)
-    assert bounded.where("k = 2").count() == 25 * 24 // 2
+    assert M.local_frequent_itemsets(chunked, 1).count() == 2 ** 7 - 1
+    rows = [("big", f"i{j:02d}") for j in range(25)]
+    wide = _pairs(spark, rows).withColumn(B.CHUNK, F.lit(0).cast("long"))
+    assert M.local_frequent_itemsets(wide, 1, max_size=2).where("k = 2").count() == 25 * 24 // 2
+
+
+def test_candidate_counts_hold_chunks_below_the_threshold(spark):
+    # Chunk 0 has {a, b} twice, chunk 1 has it once among four baskets: threshold 1 of 2, then 2.
+    rows = [("1", "a", 0), ("1", "b", 0), ("2", "a", 0), ("2", "b", 0),
+            ("3", "a", 1), ("3", "b", 1), ("4", "c", 1), ("5", "c", 1), ("6", "d", 1)]
+    chunked = spark.createDataFrame(rows, "basket_id string, item string, chunk_id long")
+    got = {(r.chunk_id, tuple(r.itemset), r.local_count) for r in M.chunk_candidate_counts(chunked, 3).collect()}
+    assert got == {(0, ("a",), 2), (0, ("b",), 2), (0, ("a", "b"), 2), (0, ("c",), 0),
+                   (1, ("a",), 1), (1, ("b",), 1), (1, ("a", "b"), 1), (1, ("c",), 2)}
+
+
+def test_closed_itemsets_and_rules(spark):
+    # Baskets: ab, ab, a, abc.
+    rows = [("1", "a"), ("1", "b"), ("2", "a"), ("2", "b"), ("3", "a"), ("4", "a"), ("4", "b"), ("4", "c")]
+    found = M.frequent_itemsets(_pairs(spark, rows), 2)
+    assert _as_set(M.closed_itemsets(found)) == {(("a",), 1, 4), (("a", "b"), 2, 3)}
+    rules = {(tuple(r.antecedent), r.consequent, r.support, r.confidence, r.lift)
+             for r in M.association_rules(found, 4).collect()}
+    assert rules == {(("a",), "b", 3, 0.75, 1.0), (("b",), "a", 3, 1.0, 1.0)}
+
+
+def test_hash_chunks_take_string_keys(spark):
+    chunked = B.chunk_by_hash(_pairs(spark, [(f"b{n}", "x") for n in range(50)]), 4)
+    assert {r[0] for r in chunked.select(B.CHUNK).distinct().collect()} == {0, 1, 2, 3}
