@@ -4,8 +4,8 @@ A line is the set of its words. A line goes if an earlier one (by document, then
 place) has a Jaccard similarity of at least the threshold. Lines with equal sets are
 first reduced to their earliest one. Of each remaining set only a prefix is compared:
 with words ordered from rare to frequent, two similar sets share a word in their first
-few. Pairs whose sizes or places of that word rule out enough overlap are dropped at
-once; the rest are verified on the whole sets.
+few. Pairs whose sizes, places of that word or parities rule out enough overlap are
+dropped at once; the rest are verified on the whole sets.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from basketlab.llm.words import STEP, hashed_words, mixed
+from basketlab.llm.words import hashed_words, mixed
 from basketlab.session import materialize, scratch_path
 
 THRESHOLD = 0.8
@@ -73,15 +73,22 @@ def _frequencies(docs: DataFrame) -> np.ndarray:
     return np.minimum(table, np.iinfo(np.int32).max).astype(np.int32)
 
 
-def _keys(sizes: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Two hashes of each set."""
-    first = np.cumsum(sizes) - sizes
-    return (mixed(np.add.reduceat(mixed(words), first)).view(np.int64),
-            mixed(np.add.reduceat(mixed(words * STEP + STEP), first)).view(np.int64))
+def _keys(sizes: np.ndarray, words: np.ndarray) -> np.ndarray:
+    """A hash of each set."""
+    return mixed(np.add.reduceat(mixed(words), np.cumsum(sizes) - sizes)).view(np.int64)
+
+
+def _parities(sizes: np.ndarray, words: np.ndarray) -> np.ndarray:
+    """Each set dealt to 64 bits that say whether an odd number of its words fell there.
+
+    Two sets differ in at least as many words as their parities differ in bits.
+    """
+    bits = np.uint64(1) << (words & np.uint64(63))
+    return np.bitwise_xor.reduceat(bits, np.cumsum(sizes) - sizes).view(np.int64)
 
 
 def _lines(docs: DataFrame, threshold: float) -> DataFrame:
-    """A row for each line with words: its place ``at``, two hashes of its set, the size and the prefix.
+    """A row for each line with words: its place ``at``, its set's hash, parities, size and prefix.
 
     The prefix holds so many of the set's rarest words that similar sets share one.
     """
@@ -91,19 +98,19 @@ def _lines(docs: DataFrame, threshold: float) -> DataFrame:
     def describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for text, line, sizes, words in _sets(list(batch["text"])):
-                set_, more = _keys(sizes, words)
                 owner = np.repeat(np.arange(len(sizes)), sizes)
                 order = np.lexsort((words, often.value[_bucket(words)], owner))
                 keep = sizes - np.ceil(sizes * threshold - 1e-9).astype(np.int64) + 1
                 place = np.arange(len(words)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
                 kept = (words[order[place < np.repeat(keep, sizes)]] >> np.uint64(32)).astype(np.uint32).view(np.int32)
                 yield pd.DataFrame({"id": batch["id"].to_numpy()[text], "digest": batch["digest"].to_numpy()[text],
-                                    "line": line, "set": set_, "more": more, "size": sizes,
+                                    "line": line, "set": _keys(sizes, words),
+                                    "parities": _parities(sizes, words), "size": sizes,
                                     "prefix": np.split(kept, np.cumsum(keep)[:-1])})
 
     path = scratch_path(spark, "lines")
     (docs.mapInPandas(describe, f"id {docs.schema['id'].dataType.simpleString()}, digest long, line int, set long, "
-                                "more long, size int, prefix array<int>").write.parquet(path))
+                                "parities long, size int, prefix array<int>").write.parquet(path))
     return spark.read.parquet(path).withColumn("at", F.struct("id", "digest", "line"))
 
 
@@ -112,7 +119,7 @@ def _words_of(docs: DataFrame, sets: DataFrame) -> DataFrame:
     def all_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for _, _, sizes, words in _sets(batch["text"].to_pylist()):
-                keys, _ = _keys(sizes, words)
+                keys = _keys(sizes, words)
                 wanted = np.ones(len(keys), bool)
                 if shared is not None:
                     found = np.minimum(np.searchsorted(shared.value, keys), len(shared.value) - 1)
@@ -133,8 +140,8 @@ def _words_of(docs: DataFrame, sets: DataFrame) -> DataFrame:
 def _similar(docs: DataFrame, lines: DataFrame, threshold: float) -> DataFrame:
     """Pairs of different sets (``one``, ``other``) whose similarity reaches the threshold."""
     # The size and the word's place share one number, which keeps the rows of the join short.
-    prefixes = (lines.dropDuplicates(["set"]).select("set", "size", F.posexplode("prefix").alias("place", "word"))
-                .select("word", "set", (F.col("size") * F.lit(1 << 32) + F.col("place")).alias("fit")))
+    prefixes = (lines.dropDuplicates(["set"]).select("set", "parities", "size", F.posexplode("prefix").alias("place", "word"))
+                .select("word", "set", "parities", (F.col("size") * F.lit(1 << 32) + F.col("place")).alias("fit")))
     x, y = prefixes.alias("x"), prefixes.alias("y")
 
     def size(side: str) -> Column:
@@ -145,7 +152,8 @@ def _similar(docs: DataFrame, lines: DataFrame, threshold: float) -> DataFrame:
 
     overlap = _least((size("x") + size("y")) / (1 + threshold), threshold)
     close = ((F.col("x.set") < F.col("y.set")) & (size("x") >= _least(size("y"), threshold))
-             & (size("y") >= _least(size("x"), threshold)) & (F.least(left("x"), left("y")) >= overlap))
+             & (size("y") >= _least(size("x"), threshold)) & (F.least(left("x"), left("y")) >= overlap)
+             & (F.bit_count(F.col("x.parities").bitwiseXOR(F.col("y.parities"))) <= size("x") + size("y") - 2 * overlap))
     pairs = materialize(x.join(y, F.col("x.word") == F.col("y.word")).where(close)
                         .select(F.col("x.set").alias("one"), F.col("y.set").alias("other")).distinct())
     sets = _words_of(docs, materialize(pairs.select(F.explode(F.array("one", "other")).alias("set")).distinct()))
@@ -158,13 +166,13 @@ def _similar(docs: DataFrame, lines: DataFrame, threshold: float) -> DataFrame:
 def repeated_lines(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """Lines of ``docs`` (``id``, ``digest``, ``text``) that an earlier line resembles: their ``at``."""
     lines = _lines(docs, threshold)
-    firsts = lines.groupBy("set", "more").agg(F.min("at").alias("first"))
+    firsts = lines.groupBy("set", "parities").agg(F.min("at").alias("first"))
     pairs = _similar(docs, lines, threshold)
     links = pairs.unionByName(pairs.select(F.col("one").alias("other"), F.col("other").alias("one")))
     before = (links.join(firsts.select(F.col("set").alias("other"), "first"), "other")
               .groupBy(F.col("one").alias("set")).agg(F.min("first").alias("before")))
-    known = firsts.join(before, "set", "left").select("set", "more", F.least("first", "before").alias("earliest"))
-    return lines.select("set", "more", "at").join(known, ["set", "more"]).where(F.col("at") > F.col("earliest")).select("at")
+    known = firsts.join(before, "set", "left").select("set", "parities", F.least("first", "before").alias("earliest"))
+    return lines.select("set", "parities", "at").join(known, ["set", "parities"]).where(F.col("at") > F.col("earliest")).select("at")
 
 
 def deduplicate(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
