@@ -6,6 +6,11 @@ first reduced to their earliest one. Of each remaining set only a prefix is comp
 with words ordered from rare to frequent, two similar sets share a word in their first
 few. Pairs whose sizes, places of that word or parities rule out enough overlap are
 dropped at once; the rest are verified on the whole sets.
+
+Where very many sets share a word of their prefixes, each is first compared with the
+earliest of them. A set that resembles it is settled: it goes, whatever else it
+resembles, so it is compared only with sets that aren't. Large groups of near-copies
+thus cost a comparison for each member, not for each pair.
 """
 
 from __future__ import annotations
@@ -23,6 +28,7 @@ from basketlab.session import materialize, scratch_path
 
 THRESHOLD = 0.8
 BUCKET_BITS = 22
+CROWD = 256  # sets with a prefix word in common from which they are first compared with the earliest
 SENT = 1_000_000  # most set keys, of 8 bytes each, sent to every task
 
 
@@ -90,7 +96,8 @@ def _parities(sizes: np.ndarray, words: np.ndarray) -> np.ndarray:
 def _lines(docs: DataFrame, threshold: float) -> DataFrame:
     """A row for each line with words: its place ``at``, its set's hash, parities, size and prefix.
 
-    The prefix holds so many of the set's rarest words that similar sets share one.
+    The prefix holds so many of the set's rarest words that similar sets share one. Its
+    last ``crowded`` words may be in as many prefixes as make a crowd.
     """
     spark = docs.sparkSession
     often = spark.sparkContext.broadcast(_frequencies(docs))
@@ -99,18 +106,21 @@ def _lines(docs: DataFrame, threshold: float) -> DataFrame:
         for batch in batches:
             for text, line, sizes, words in _sets(list(batch["text"])):
                 owner = np.repeat(np.arange(len(sizes)), sizes)
-                order = np.lexsort((words, often.value[_bucket(words)], owner))
+                lines = often.value[_bucket(words)]
+                order = np.lexsort((words, lines, owner))
                 keep = sizes - np.ceil(sizes * threshold - 1e-9).astype(np.int64) + 1
                 place = np.arange(len(words)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-                kept = (words[order[place < np.repeat(keep, sizes)]] >> np.uint64(32)).astype(np.uint32).view(np.int32)
+                order = order[place < np.repeat(keep, sizes)]
+                kept = (words[order] >> np.uint64(32)).astype(np.uint32).view(np.int32)
+                crowded = np.add.reduceat((lines[order] >= CROWD).astype(np.int32), np.cumsum(keep) - keep)
                 yield pd.DataFrame({"id": batch["id"].to_numpy()[text], "digest": batch["digest"].to_numpy()[text],
                                     "line": line, "set": _keys(sizes, words),
-                                    "parities": _parities(sizes, words), "size": sizes,
+                                    "parities": _parities(sizes, words), "size": sizes, "crowded": crowded,
                                     "prefix": np.split(kept, np.cumsum(keep)[:-1])})
 
     path = scratch_path(spark, "lines")
     (docs.mapInPandas(describe, f"id {docs.schema['id'].dataType.simpleString()}, digest long, line int, set long, "
-                                "parities long, size int, prefix array<int>").write.parquet(path))
+                                "parities long, size int, crowded int, prefix array<int>").write.parquet(path))
     return spark.read.parquet(path).withColumn("at", F.struct("id", "digest", "line"))
 
 
@@ -137,12 +147,45 @@ def _words_of(docs: DataFrame, sets: DataFrame) -> DataFrame:
     return materialize(found.groupBy("set").agg(F.first("words").alias("words")))
 
 
-def _similar(docs: DataFrame, lines: DataFrame, threshold: float) -> DataFrame:
-    """Pairs of different sets (``one``, ``other``) whose similarity reaches the threshold."""
+def _verified(docs: DataFrame, pairs: DataFrame, threshold: float) -> DataFrame:
+    """Those of the pairs of sets (``one``, ``other``) whose similarity reaches the threshold."""
+    sets = _words_of(docs, materialize(pairs.select(F.explode(F.array("one", "other")).alias("set")).distinct()))
+    both = (pairs.join(sets.select(F.col("set").alias("one"), F.col("words").alias("a")), "one")
+            .join(sets.select(F.col("set").alias("other"), F.col("words").alias("b")), "other"))
+    common = F.size(F.array_intersect("a", "b"))
+    return both.where(common >= _least(F.size("a") + F.size("b") - common, threshold)).select("one", "other")
+
+
+def _may_match(x: Column, y: Column, parities: Column, threshold: float) -> tuple[Column, Column]:
+    """Whether sets of sizes ``x`` and ``y`` can be similar by sizes and parities, and the overlap that takes."""
+    overlap = _least((x + y) / (1 + threshold), threshold)
+    return ((x >= _least(y, threshold)) & (y >= _least(x, threshold))
+            & (F.bit_count(parities) <= x + y - 2 * overlap)), overlap
+
+
+def _settled(docs: DataFrame, lines: DataFrame, threshold: float) -> DataFrame:
+    """Sets (``one``) of crowds that resemble the crowd's earliest set (``other``)."""
+    sets = (lines.where(F.col("crowded") > 0).groupBy("set", "parities", "size")
+            .agg(F.min("at").alias("first"), F.first(F.expr("slice(prefix, -crowded, crowded)")).alias("words")))
+    members = sets.select("set", "parities", "size", "first", F.explode("words").alias("word"))
+    crowds = (members.groupBy("word").agg(F.min(F.struct("first", "set", "parities", "size")).alias("head"),
+                                          F.count(F.lit(1)).alias("n")).where(F.col("n") >= CROWD))
+    close, _ = _may_match(F.col("size"), F.col("head.size"), F.col("parities").bitwiseXOR(F.col("head.parities")), threshold)
+    pairs = materialize(members.join(crowds, "word").where((F.col("first") > F.col("head.first")) & close)
+                        .select(F.col("set").alias("one"), F.col("head.set").alias("other")).distinct())
+    return pairs if pairs.isEmpty() else materialize(_verified(docs, pairs, threshold))
+
+
+def _similar(docs: DataFrame, lines: DataFrame, settled: DataFrame, threshold: float) -> DataFrame:
+    """Pairs of different sets (``one``, ``other``), not both settled, whose similarity reaches the threshold."""
+    sets = lines.dropDuplicates(["set"]).withColumn("open", F.lit(True))
+    if not settled.isEmpty():
+        done = settled.select(F.col("one").alias("set"), F.lit(False).alias("left")).distinct()
+        sets = sets.join(done, "set", "left").withColumn("open", F.col("left").isNull())
     # The size and the word's place share one number, which keeps the rows of the join short.
-    prefixes = (lines.dropDuplicates(["set"]).select("set", "parities", "size", F.posexplode("prefix").alias("place", "word"))
-                .select("word", "set", "parities", (F.col("size") * F.lit(1 << 32) + F.col("place")).alias("fit")))
-    x, y = prefixes.alias("x"), prefixes.alias("y")
+    prefixes = (sets.select("set", "parities", "size", "open", F.posexplode("prefix").alias("place", "word"))
+                .select("word", "set", "parities", "open", (F.col("size") * F.lit(1 << 32) + F.col("place")).alias("fit")))
+    x, y = prefixes.where("open").alias("x"), prefixes.alias("y")
 
     def size(side: str) -> Column:
         return F.shiftright(F.col(f"{side}.fit"), 32)
@@ -150,24 +193,20 @@ def _similar(docs: DataFrame, lines: DataFrame, threshold: float) -> DataFrame:
     def left(side: str) -> Column:
         return size(side) - F.col(f"{side}.fit").bitwiseAND(F.lit((1 << 32) - 1))
 
-    overlap = _least((size("x") + size("y")) / (1 + threshold), threshold)
-    close = ((F.col("x.set") < F.col("y.set")) & (size("x") >= _least(size("y"), threshold))
-             & (size("y") >= _least(size("x"), threshold)) & (F.least(left("x"), left("y")) >= overlap)
-             & (F.bit_count(F.col("x.parities").bitwiseXOR(F.col("y.parities"))) <= size("x") + size("y") - 2 * overlap))
-    pairs = materialize(x.join(y, F.col("x.word") == F.col("y.word")).where(close)
+    close, overlap = _may_match(size("x"), size("y"), F.col("x.parities").bitwiseXOR(F.col("y.parities")), threshold)
+    once = (F.col("x.set") < F.col("y.set")) | ~F.col("y.open")
+    pairs = materialize(x.join(y, F.col("x.word") == F.col("y.word"))
+                        .where(once & close & (F.least(left("x"), left("y")) >= overlap))
                         .select(F.col("x.set").alias("one"), F.col("y.set").alias("other")).distinct())
-    sets = _words_of(docs, materialize(pairs.select(F.explode(F.array("one", "other")).alias("set")).distinct()))
-    both = (pairs.join(sets.select(F.col("set").alias("one"), F.col("words").alias("a")), "one")
-            .join(sets.select(F.col("set").alias("other"), F.col("words").alias("b")), "other"))
-    common = F.size(F.array_intersect("a", "b"))
-    return both.where(common >= _least(F.size("a") + F.size("b") - common, threshold)).select("one", "other")
+    return _verified(docs, pairs, threshold)
 
 
 def repeated_lines(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """Lines of ``docs`` (``id``, ``digest``, ``text``) that an earlier line resembles: their ``at``."""
     lines = _lines(docs, threshold)
     firsts = lines.groupBy("set", "parities").agg(F.min("at").alias("first"))
-    pairs = _similar(docs, lines, threshold)
+    settled = _settled(docs, lines, threshold)
+    pairs = _similar(docs, lines, settled, threshold).unionByName(settled)
     links = pairs.unionByName(pairs.select(F.col("one").alias("other"), F.col("other").alias("one")))
     before = (links.join(firsts.select(F.col("set").alias("other"), "first"), "other")
               .groupBy(F.col("one").alias("set")).agg(F.min("first").alias("before")))

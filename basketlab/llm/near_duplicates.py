@@ -8,7 +8,9 @@ texts that agree in a band are candidates and are verified on their whole weight
 Groups are the connected components of verified pairs.
 
 Equal texts are one node. In a band that many texts share, each is first compared with
-a few of them only; then whatever such comparisons left unconnected is compared in full.
+the most typical one only, which shares bands with the most texts. What this leaves
+unconnected is compared with all others in the band, save for those that the triangle
+inequality rules out: one minus the similarity is a distance.
 """
 
 from __future__ import annotations
@@ -197,13 +199,13 @@ def _jaccard(one: pd.DataFrame, other: pd.DataFrame) -> pd.Series:
     return pd.Series(map(of, one["shingles"], one["weights"], other["shingles"], other["weights"]), dtype="float64")
 
 
-def _verified(docs: DataFrame, pairs: DataFrame, rarity, threshold: float) -> DataFrame:
-    """Those of the pairs ``a``, ``b`` whose texts are similar enough."""
+def _compared(docs: DataFrame, pairs: DataFrame, rarity) -> DataFrame:
+    """The distinct pairs ``a``, ``b`` and the ``similarity`` of their texts."""
     pairs = materialize(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
     vectors = _vectors(docs, pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct(), rarity)
     both = (pairs.join(vectors.select(F.col("node").alias("a"), F.col("vector").alias("x")), "a")
             .join(vectors.select(F.col("node").alias("b"), F.col("vector").alias("y")), "b"))
-    return materialize(both.where(_jaccard("x", "y") >= threshold - 1e-6).select("a", "b"))
+    return materialize(both.select("a", "b", _jaccard("x", "y").alias("similarity")))
 
 
 def _alike(one: str, other: str) -> Column:
@@ -248,24 +250,31 @@ def group_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
                           F.posexplode(F.slice("samples", 1, BANDS)).alias("band", "key"))
              .withColumn("class", F.explode(F.array("class", F.col("class") + 1))))
     bands = bands.select("node", "bits", "band", F.xxhash64("band", "key", "class").alias("key"))
-    shared = bands.groupBy("key").agg(
-        # Bands choose their centres in four different orders.
-        F.min(F.struct(F.xxhash64("node", F.col("band") % 4), "node", "bits")).alias("centre"),
-        F.count(F.lit(1)).alias("n")).where(F.col("n") > 1)
-    centres = shared.select("key", F.col("centre.node").alias("centre"), F.col("centre.bits").alias("centre_bits"))
-    members = materialize(bands.join(centres, "key"))
-    links = _verified(texts, members.where((F.col("node") != F.col("centre")) & _alike("bits", "centre_bits"))
-                      .select(F.col("node").alias("a"), F.col("centre").alias("b")), rarity, threshold)
+    shared = bands.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1)
+    members = materialize(bands.join(shared, "key").select("key", "node", "bits", "n"))
+    typical = members.groupBy("node").agg(F.sum("n").alias("typical"))
+    centres = (members.join(typical, "node").groupBy("key")
+               .agg(F.max(F.struct("typical", "node", "bits")).alias("centre"))
+               .select("key", F.col("centre.node").alias("centre"), F.col("centre.bits").alias("centre_bits")))
+    members = materialize(members.join(centres, "key").drop("n"))
+    compared = _compared(texts, members.where((F.col("node") != F.col("centre")) & _alike("bits", "centre_bits"))
+                         .select(F.col("node").alias("a"), F.col("centre").alias("b")), rarity)
+    similar = F.col("similarity") >= threshold - 1e-6
+    links = compared.where(similar).select("a", "b")
     groups = components(links)
 
     known = members.join(groups, "node", "left").withColumn("group", F.coalesce("group", "node"))
     main = known.where(F.col("node") == F.col("centre")).select("key", F.col("group").alias("main"))
-    known = materialize(known.join(main, "key").select("key", "node", "bits", "centre", "group", "main"))
+    far = compared.select(F.col("a").alias("node"), F.col("b").alias("centre"), (1 - F.col("similarity")).alias("far"))
+    far = far.unionByName(far.select(F.col("centre").alias("node"), F.col("node").alias("centre"), "far"))
+    known = materialize(known.join(main, "key").join(far, ["node", "centre"], "left")
+                        .select("key", "node", "bits", "centre", "group", "main", "far"))
     apart = known.where(F.col("group") != F.col("main")).select(
-        "key", F.col("node").alias("a"), F.col("bits").alias("bits_a"), F.col("group").alias("group_a"))
-    rest = (apart.join(known.select("key", "centre", F.col("node").alias("b"), "bits", "group"), "key")
-            .where((F.col("group_a") != F.col("group")) & (F.col("b") != F.col("centre")) & _alike("bits_a", "bits")))
-    more = _verified(texts, rest.select("a", "b"), rarity, threshold)
+        "key", F.col("node").alias("a"), F.col("bits").alias("bits_a"), F.col("group").alias("group_a"), F.col("far").alias("far_a"))
+    near = F.coalesce(F.abs(F.col("far_a") - F.col("far")) <= 1 - threshold + 1e-4, F.lit(True))
+    rest = (apart.join(known.select("key", "centre", F.col("node").alias("b"), "bits", "group", "far"), "key")
+            .where((F.col("group_a") != F.col("group")) & (F.col("b") != F.col("centre")) & _alike("bits_a", "bits") & near))
+    more = _compared(texts, rest.select("a", "b"), rarity).where(similar).select("a", "b")
     if not more.isEmpty():
         groups = components(links.unionByName(more))
 
