@@ -13,8 +13,9 @@ Words are runs of letters, digits and characters beyond ASCII; only A-Z are lowe
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import reduce
 from itertools import chain, repeat
 
 import numpy as np
@@ -24,7 +25,7 @@ from pyspark.sql import functions as F
 
 WINDOW = 13
 SAMPLING = 16
-PHRASES = 2_000_000  # most phrases sent to every task at once
+PHRASES = 2_000_000  # most phrases that a task holds
 RESULT = "n_words long, n_hit long, items array<string>, spans array<struct<begin:long,end:long>>"
 _WORD = re.compile(rb"[0-9A-Za-z\x80-\xff]+")
 _LOWER = bytes(c + 32 if 65 <= c <= 90 else c if 48 <= c <= 57 or 97 <= c <= 122 or c > 127 else 32
@@ -178,8 +179,8 @@ def _number(phrases: Phrases, texts: list[str]) -> tuple[np.ndarray, np.ndarray]
     return np.concatenate(parts) if parts else np.zeros(0, np.int64), ends - sizes
 
 
-def find(phrases: Phrases, texts: list[str]) -> pd.DataFrame:
-    """What of the phrases is in each text of a shard; see ``overlaps``."""
+def _hits(phrases: Phrases, texts: list[str]) -> tuple[list[np.ndarray], list[set[str]]]:
+    """For each text of a shard, which of its words are in a phrase, and the items of these phrases."""
     numbers, begins = _number(phrases, texts)
     phrase, place = phrases.occurrences(numbers)
     change = np.zeros(len(numbers) + 1, np.int64)
@@ -187,51 +188,107 @@ def find(phrases: Phrases, texts: list[str]) -> pd.DataFrame:
     np.add.at(change, place + phrases.sizes[phrase], -1)
     hit = np.cumsum(change)[:-1] > 0
     ends = np.append(begins[1:], len(numbers))
-    hits = np.concatenate([[0], np.cumsum(hit)])
     items: list[set[str]] = [set() for _ in texts]
     owner = np.searchsorted(begins, place, side="right") - 1
     for text, which in np.unique(np.stack([owner, phrase], axis=1), axis=0).tolist():
         items[text].update(phrases.items[which])
-    spans: list[list[dict[str, int]]] = [[] for _ in texts]
-    for text in np.unique(owner).tolist():
-        spans[text] = _spans(texts[text], hit[begins[text]:ends[text] - 1])
-    return pd.DataFrame({"n_words": ends - begins - 1, "n_hit": hits[ends] - hits[begins],
-                         "items": [sorted(i) for i in items], "spans": spans})
+    return [hit[a:b - 1] for a, b in zip(begins.tolist(), ends.tolist())], items
+
+
+def _described(texts: list[str], hits: list[np.ndarray], items: list[set[str]]) -> pd.DataFrame:
+    counts = [int(h.sum()) for h in hits]
+    return pd.DataFrame({"n_words": [len(h) for h in hits], "n_hit": counts, "items": [sorted(i) for i in items],
+                         "spans": [_spans(t, h) if n else [] for t, h, n in zip(texts, hits, counts)]})
+
+
+def find(phrases: Phrases, texts: list[str]) -> pd.DataFrame:
+    """What of the phrases is in each text of a shard; see ``with_overlaps``."""
+    return _described(texts, *_hits(phrases, texts))
+
+
+def _edges(hit: np.ndarray) -> np.ndarray:
+    """Begin and end of each run of hit words, one after the other."""
+    return np.flatnonzero(np.diff(np.concatenate([[0], hit.astype(np.int8), [0]])))
 
 
 def _spans(text: str, hit: np.ndarray) -> list[dict[str, int]]:
     """Merged spans of characters from the first to the last word of each run of hit words."""
     raw = text.encode("utf-8", "surrogatepass")
     places = [m.span() for m in _WORD.finditer(raw)]
-    edges = np.flatnonzero(np.diff(np.concatenate([[0], hit.astype(np.int8), [0]])))
     characters = np.concatenate([[0], np.cumsum((np.frombuffer(raw, np.uint8) & 0xC0) != 0x80)])
     return [{"begin": int(characters[places[a][0]]), "end": int(characters[places[b - 1][1]])}
-            for a, b in edges.reshape(-1, 2).tolist()]
-
-
-def overlaps(docs: DataFrame, benchmark: DataFrame, text_col: str = "text", item_col: str = "item_id",
-             item_text_col: str = "text") -> Column:
-    """Struct that says what of a benchmark is in a text column of ``docs``.
+            for a, b in _edges(hit).reshape(-1, 2).tolist()]
+
+
+def _parts(rows: Iterable[tuple[str, str]], most: int) -> Iterator[list[tuple[str, str]]]:
+    """The items' texts in parts of at most ``most`` phrases; longer texts are cut so that no phrase is lost."""
+    part: list[tuple[str, str]] = []
+    size = 0
+    for item, text in rows:
+        own = words(text)
+        count = max(1, len(own) - WINDOW + 1)
+        for at in range(0, count, most):
+            new = min(most, count - at)
+            if size + new > most:
+                yield part
+                part, size = [], 0
+            if count > most:
+                text = b" ".join(own[at:at + new + WINDOW - 1]).decode("utf-8", "surrogatepass")
+            part.append((item, text))
+            size += new
+    yield part
+
+
+def with_overlaps(docs: DataFrame, benchmark: DataFrame, text_col: str = "text", item_col: str = "item_id",
+                  item_text_col: str = "text", name: str = "found") -> DataFrame:
+    """Add a struct ``name`` that says what of a benchmark is in the texts of ``docs``.
 
     ``n_words`` of the text, ``n_hit`` of them inside an occurrence of a phrase, the
     ``items`` with such phrases, sorted as strings, and ``spans`` of characters to
-    remove. Null texts have no words; items without words are never found. The phrases
-    go to every task, so a benchmark of more than ``PHRASES`` words raises ``ValueError``:
-    check it in parts.
+    remove. Null texts have no words; items without words are never found.
+
+    A task holds at most ``PHRASES`` phrases. A larger benchmark is searched in parts,
+    and the words that any part hits are joined before they are counted.
     """
-    rows = benchmark.select(F.col(item_col).cast("string"), item_text_col).dropna().distinct()
-    size = rows.agg(F.sum(F.size(F.split(item_text_col, " ")))).first()[0] or 0
-    if size > PHRASES:
-        raise ValueError(f"the benchmark has {size} words; at most {PHRASES} can be searched at once")
-    phrases = Phrases.of(sorted(map(tuple, rows.collect())))
-    shared = docs.sparkSession.sparkContext.broadcast(phrases)
+    rows = benchmark.select(F.col(item_col).cast("string"), item_text_col).dropna()
+    context = docs.sparkSession.sparkContext
+    shared = [context.broadcast(Phrases.of(sorted(part))) for part in _parts(rows.toLocalIterator(), PHRASES)]
+    if len(shared) == 1:
+        @F.pandas_udf(RESULT)
+        def run(series: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+            for texts in series:
+                yield find(shared[0].value, [t or "" for t in texts])
+
+        return docs.withColumn(name, run(F.col(text_col)))
+
+    def search(phrases) -> Column:
+        @F.pandas_udf("edges array<long>, items array<string>")
+        def run(series: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+            for texts in series:
+                hits, items = _hits(phrases.value, list(texts))
+                yield pd.DataFrame({"edges": [_edges(h) for h in hits], "items": [sorted(i) for i in items]})
+
+        return run("text")
 
     @F.pandas_udf(RESULT)
-    def run(series: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        for texts in series:
-            yield find(shared.value, [t or "" for t in texts])
-
-    return run(F.col(text_col))
+    def merge(texts: pd.Series, edges: pd.Series, items: pd.Series) -> pd.DataFrame:
+        texts = [t or "" for t in texts]
+        hits = [np.zeros(len(words(t)), bool) for t in texts]
+        for hit, own in zip(hits, edges):
+            for begin, end in np.reshape([] if own is None else own, (-1, 2)).astype(np.int64).tolist():
+                hit[begin:end] = True
+        return _described(texts, hits, [set() if i is None else set(i) for i in items])
+
+    # Each part is searched by tasks of its own, which report only texts with hits.
+    text = F.coalesce(F.col(text_col), F.lit(""))
+    texts = docs.select(F.sha2(text, 256).alias("_digest"), text.alias("text"))
+    found = reduce(DataFrame.unionByName, [texts.select("_digest", search(p).alias("part")) for p in shared])
+    # Copies of a text have equal results, so sets hold one for each part.
+    found = (found.where(F.size("part.edges") > 0).groupBy("_digest")
+             .agg(F.flatten(F.collect_set("part.edges")).alias("_edges"),
+                  F.flatten(F.collect_set("part.items")).alias("_items")))
+    return (docs.withColumn("_digest", F.sha2(text, 256)).join(found, "_digest", "left")
+            .withColumn(name, merge(F.col(text_col), "_edges", "_items")).select(*docs.columns, name))
 
 
 def contaminated(found: Column) -> Column:

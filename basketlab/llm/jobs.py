@@ -95,7 +95,7 @@ def text_fingerprints(spark: SparkSession, sf_dir: str) -> DataFrame:
 def contamination(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How much of the benchmark is in every document, and whether that makes it unfit for training."""
     docs = table(spark, sf_dir, "documents").select("doc_id", "text")
-    found = docs.select("doc_id", decontaminate.overlaps(docs, table(spark, sf_dir, "benchmark")).alias("found"))
+    found = decontaminate.with_overlaps(docs, table(spark, sf_dir, "benchmark"))
     return found.select("doc_id", "found.n_words", "found.n_hit", F.size("found.items").cast("long").alias("n_items"),
                         F.sha2(F.array_join("found.items", ",").cast("binary"), 256).alias("items_sha256"),
                         decontaminate.contaminated(F.col("found")).alias("contaminated"))

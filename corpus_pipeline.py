@@ -38,8 +38,8 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove the documents of which a benchmark's passages make up a twentieth or more."""
-    found = decontaminate.overlaps(docs, table(spark, sf_dir, "benchmark"))
-    return docs.where(~decontaminate.contaminated(found))
+    found = decontaminate.with_overlaps(docs, table(spark, sf_dir, "benchmark"), name="_found")
+    return found.where(~decontaminate.contaminated(F.col("_found"))).drop("_found")
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

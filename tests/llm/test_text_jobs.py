@@ -122,6 +122,18 @@ def test_phrases_equal_brute_force():
             assert (row.n_words, row.n_hit, row.items) == (len(words), hit.sum(), sorted(names))
 
 
+def test_a_large_benchmark_is_searched_in_parts(spark, docs, texts, monkeypatch):
+    items = [(str(i), " ".join((texts[i] or "").split()[10 * i:10 * i + 40])) for i in range(6)]
+    items += [("all", " ".join(texts[:3])), ("next", " ".join(texts[0].split()[40:60])), ("short", "word"), ("none", "")]
+    benchmark = spark.createDataFrame(items, "item_id string, text string")
+    expected = decontaminate.find(decontaminate.Phrases.of(items), [t or "" for t in texts])
+    for most in (50, 10 ** 6):
+        monkeypatch.setattr(decontaminate, "PHRASES", most)
+        rows = decontaminate.with_overlaps(docs, benchmark).orderBy("doc_id").collect()
+        assert [(r.found.n_words, r.found.n_hit, r.found["items"], [s.asDict() for s in r.found.spans]) for r in rows] == [
+            tuple(e) for e in expected.itertuples(index=False)]
+
+
 def test_fingerprints_estimate_similarity(docs, texts):
     printed = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"),
                           fingerprints.fingerprint(F.col("text")).alias("print"))
