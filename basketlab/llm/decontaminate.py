@@ -112,13 +112,13 @@ class Phrases:
     items: list[list[str]]
 
     @classmethod
-    def of(cls, texts: list[tuple[str, str]]) -> Phrases:
+    def of(cls, texts: list[tuple[str | None, str]]) -> Phrases:
         vocabulary: dict[bytes, int] = {}
         found: dict[tuple[int, ...], set[str]] = {}
         for item, text in texts:
             own = [vocabulary.setdefault(w, len(vocabulary) + 1) for w in words(text)]
             for at in range(max(1, len(own) - WINDOW + 1) if own else 0):
-                found.setdefault(tuple(own[at:at + WINDOW]), set()).add(item)
+                found.setdefault(tuple(own[at:at + WINDOW]), set()).update([] if item is None else [item])
         table = np.zeros((len(found), WINDOW), np.int64)
         for row, phrase in zip(table, found):
             row[WINDOW - len(phrase):] = phrase
@@ -220,9 +220,9 @@ def _spans(text: str, hit: np.ndarray) -> list[dict[str, int]]:
             for a, b in _edges(hit).reshape(-1, 2).tolist()]
 
 
-def _parts(rows: Iterable[tuple[str, str]], most: int) -> Iterator[list[tuple[str, str]]]:
+def _parts(rows: Iterable[tuple[str | None, str]], most: int) -> Iterator[list[tuple[str | None, str]]]:
     """The items' texts in parts of at most ``most`` phrases; longer texts are cut so that no phrase is lost."""
-    part: list[tuple[str, str]] = []
+    part: list[tuple[str | None, str]] = []
     size = 0
     for item, text in rows:
         own = words(text)
@@ -245,14 +245,15 @@ def with_overlaps(docs: DataFrame, benchmark: DataFrame, text_col: str = "text",
 
     ``n_words`` of the text, ``n_hit`` of them inside an occurrence of a phrase, the
     ``items`` with such phrases, sorted as strings, and ``spans`` of characters to
-    remove. Null texts have no words; items without words are never found.
+    remove. Null texts have no words; items without words are never found. Items without
+    an id are searched too, but not listed.
 
     A task holds at most ``PHRASES`` phrases. A larger benchmark is searched in parts,
     and the words that any part hits are joined before they are counted.
     """
-    rows = benchmark.select(F.col(item_col).cast("string"), item_text_col).dropna()
+    rows = benchmark.select(F.col(item_col).cast("string"), item_text_col).where(F.col(item_text_col).isNotNull())
     context = docs.sparkSession.sparkContext
-    shared = [context.broadcast(Phrases.of(sorted(part))) for part in _parts(rows.toLocalIterator(), PHRASES)]
+    shared = [context.broadcast(Phrases.of(part)) for part in _parts(rows.toLocalIterator(), PHRASES)]
     if len(shared) == 1:
         @F.pandas_udf(RESULT)
         def run(series: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:

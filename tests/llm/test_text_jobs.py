@@ -134,6 +134,12 @@ def test_a_large_benchmark_is_searched_in_parts(spark, docs, texts, monkeypatch)
             tuple(e) for e in expected.itertuples(index=False)]
 
 
+def test_benchmark_items_without_an_id_are_searched(spark, docs, texts):
+    benchmark = spark.createDataFrame([(None, texts[3]), ("a", None)], "item_id string, text string")
+    found = {r.doc_id: r.found for r in decontaminate.with_overlaps(docs, benchmark).collect()}
+    assert (found[3].n_hit, found[3]["items"], found[4].n_hit) == (found[3].n_words, [], 0)
+
+
 def test_fingerprints_estimate_similarity(docs, texts):
     printed = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"),
                           fingerprints.fingerprint(F.col("text")).alias("print"))
