@@ -8,6 +8,9 @@ anchors is dealt out by anchor, so equal windows meet in one task. There the suf
 are sorted by difference cover: triples at two of three places are sorted and named,
 the names are sorted the same way, the remaining suffixes are merged in, and suffixes
 that follow each other are compared over 100 bytes.
+
+Around a common phrase every text may differ, and one task can't hold what stands around
+such an anchor. There each window is dealt out by a hash of all its bytes instead.
 """
 
 from __future__ import annotations
@@ -27,6 +30,7 @@ WINDOW = 100
 ANCHOR = 32
 SENT = 8_000_000  # most anchors, of 8 bytes each, sent to every task at once
 BLOCK = 4_000_000  # bytes handled at once
+CROWD = BLOCK // (2 * WINDOW - ANCHOR)  # most places of an anchor that one task sorts; this many fit in a block
 _STEP, _MIX = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD6E8FEB86659FD93)
 
 
@@ -164,7 +168,7 @@ def _blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def _anchors(docs: DataFrame) -> DataFrame:
-    """Anchors that occur more than once, in whatever texts."""
+    """Anchors that occur more than once, in whatever texts, and their ``count``."""
     def all_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for text in batch["text"]:
@@ -172,11 +176,29 @@ def _anchors(docs: DataFrame) -> DataFrame:
                     yield pa.RecordBatch.from_arrays([pa.array(_filed(piece)[0].view(np.int64))], ["anchor"])
 
     return (docs.select("text").mapInArrow(all_of, "anchor long").groupBy("anchor").count()
-            .where(F.col("count") > 1).select("anchor"))
+            .where(F.col("count") > 1))
+
+
+def _by_window(firsts: DataFrame) -> DataFrame:
+    """Spans of the windows in these contexts that also start earlier, found window by window."""
+    @F.pandas_udf("array<binary>")
+    def hashed(contexts: pd.Series) -> pd.Series:
+        return contexts.map(lambda c: [hashlib.blake2b(c[at:at + WINDOW], digest_size=16).digest()
+                                       for at in range(len(c) - WINDOW + 1)])
 
+    windows = (firsts.select("first", F.posexplode(hashed("context")).alias("offset", "window"))
+               .select("window", F.struct("first.id", "first.digest", (F.col("first.begin") + F.col("offset")).alias("begin")).alias("at")))
+    earliest = (windows.groupBy("window").agg(F.min("at").alias("earliest"), F.count(F.lit(1)).alias("n"))
+                .where(F.col("n") > 1).drop("n"))
+    return (windows.join(earliest, "window").where(F.col("at") > F.col("earliest"))
+            .select("at.*", (F.col("at.begin") + WINDOW).alias("end")))
 
-def _covered(docs: DataFrame, anchors: np.ndarray) -> DataFrame:
-    """Spans ``id``, ``digest``, ``begin``, ``end`` of repeated windows filed under these sorted anchors."""
+
+def _covered(docs: DataFrame, anchors: np.ndarray, crowded: DataFrame | None) -> DataFrame:
+    """Spans ``id``, ``digest``, ``begin``, ``end`` of repeated windows filed under these sorted anchors.
+
+    ``crowded`` has those of the anchors, if any, that stand in too many places for one task.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(anchors)
 
     def around(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -208,6 +230,9 @@ def _covered(docs: DataFrame, anchors: np.ndarray) -> DataFrame:
     copies = (found.select("anchor", F.xxhash64("context").alias("same"), "at", F.octet_length("context").alias("size"))
               .join(again, ["anchor", "same"]).where(F.col("at") > F.col("first"))
               .select("at.*", (F.col("at.begin") + F.col("size")).alias("end")))
+    if crowded is not None:
+        copies = copies.unionByName(_by_window(firsts.join(crowded, "anchor", "left_semi")))
+        firsts = firsts.join(crowded, "anchor", "left_anti")
     others = (firsts.select("anchor", "context", "first.*").repartition("anchor").sortWithinPartitions("anchor")
               .mapInPandas(sort, f"{place}, end long"))
     return copies.unionByName(others)
@@ -237,11 +262,13 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     texts = texts.withColumn("digest", F.xxhash64("text"))
     anchors = materialize(_anchors(texts))
     parts = max(1, -(-anchors.count() // SENT))
+    crowded = anchors.where(F.col("count") > CROWD).select("anchor")
+    crowded = None if crowded.isEmpty() else crowded
     spans = None
     for part in range(parts):  # one unless there are more anchors than may be sent at once
-        own = anchors.where(F.pmod(F.xxhash64("anchor"), F.lit(parts)) == part).toArrow()["anchor"].to_numpy()
+        own = anchors.where(F.pmod(F.xxhash64("anchor"), F.lit(parts)) == part).select("anchor").toArrow()["anchor"].to_numpy()
         if len(own):
-            found = _covered(texts, np.sort(own))
+            found = _covered(texts, np.sort(own), crowded)
             spans = found if spans is None else spans.unionByName(found)
 
     @F.pandas_udf("kept binary, spans array<struct<begin:long,end:long>>")

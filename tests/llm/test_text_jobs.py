@@ -65,7 +65,9 @@ def test_suffix_array_equals_sorting():
         assert repeats.suffix_array(text).tolist() == sorted(range(len(text)), key=lambda i: text[i:].tobytes())
 
 
-def test_repeated_passages_equal_brute_force(docs, texts):
+@pytest.mark.parametrize("crowd", [1, 20_000])
+def test_repeated_passages_equal_brute_force(docs, texts, monkeypatch, crowd):
+    monkeypatch.setattr(repeats, "CROWD", crowd, raising=False)
     seen, expected = set(), {}
     for i, text in enumerate(texts):
         raw = (text or "").encode()
@@ -78,6 +80,22 @@ def test_repeated_passages_equal_brute_force(docs, texts):
     assert {r.doc_id: bytes(r.kept) for r in repeats.remove_repeats(docs).collect()} == expected
 
 
+def test_no_task_sorts_all_that_stands_around_a_common_phrase(spark, monkeypatch):
+    rng = random.Random(4)
+    phrase = "a phrase of fewer than a hundred bytes, which every text of this table has somewhere"
+    rows = [(i, f"{rng.getrandbits(400):x} {phrase} {rng.getrandbits(400):x}") for i in range(300)]
+    sort = repeats._repeated
+
+    def checked(contexts, order):
+        assert sum(phrase.encode() in c for c in contexts) <= 100
+        return sort(contexts, order)
+
+    monkeypatch.setattr(repeats, "_repeated", checked)
+    monkeypatch.setattr(repeats, "CROWD", 100, raising=False)
+    kept = repeats.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: bytes(r.kept).decode() for r in kept} == dict(rows)
+
+
 def test_removed_lines_equal_brute_force(docs, texts):
     seen, expected = [], {}
     for i, text in enumerate(texts):
