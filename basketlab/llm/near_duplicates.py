@@ -86,7 +86,8 @@ def _common_shingles(docs: DataFrame) -> Rarity:
     The first pass counts buckets of shingles. Only shingles of buckets as full as a
     common shingle makes them are counted one by one, so none is missed.
     """
-    least = max(2.0, COMMON * docs.count())
+    count = docs.count()
+    least = max(2.0, COMMON * count)
     down = np.uint64(64 - BUCKET_BITS)
 
     def buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -116,7 +117,7 @@ def _common_shingles(docs: DataFrame) -> Rarity:
                 yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(n)], ["key", "n"])
 
     table = counted(single)
-    return Rarity(table["key"].to_numpy().view(np.uint64), table["n"].to_numpy() * COMMON / least)
+    return Rarity(table["key"].to_numpy().view(np.uint64), table["n"].to_numpy() / count)
 
 
 @lru_cache(maxsize=1)

@@ -109,6 +109,11 @@ def test_removed_lines_equal_brute_force(docs, texts):
     assert {r.doc_id: r.text for r in line_dedup.deduplicate(docs).collect()} == expected
 
 
+def test_rarity_is_by_share_of_documents_in_small_tables_too(spark):
+    table = spark.createDataFrame([("one two three four five" if i < 3 else f"text number {i} of this table {i}",) for i in range(10)], "text string")
+    assert near_duplicates._common_shingles(table).values.tolist() == pytest.approx([1 / 1.3])
+
+
 def test_near_duplicates_share_a_group(docs, texts):
     group = {r.doc_id: r.group_id for r in near_duplicates.group_near_duplicates(docs).collect()}
     assert [group[i] for i in range(12)] == list(range(12))
