@@ -233,14 +233,8 @@ def components(links: DataFrame) -> DataFrame:
             return groups
 
 
-def group_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                          threshold: float = THRESHOLD) -> DataFrame:
-    """The group of every document: ``id_col`` and ``group_id``, the least id in the group.
-
-    Null texts count as empty. Texts without words are grouped only if they are equal.
-    One row is returned for each row, repeated ones included. Ids may be null; a group
-    of only such ids has a null ``group_id``.
-    """
+def _grouped(docs: DataFrame, id_col: str, text_col: str, threshold: float) -> DataFrame:
+    """For each row its ``id``, the ``node`` of its text and the ``group`` of that node."""
     texts = docs.select(F.col(id_col).alias("id"), F.coalesce(text_col, F.lit("")).alias("text"))
     texts = texts.withColumn("node", F.md5("text"))
     rarity = docs.sparkSession.sparkContext.broadcast(_common_shingles(texts))
@@ -279,15 +273,42 @@ def group_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
     if not more.isEmpty():
         groups = components(links.unionByName(more))
 
-    ids = (texts.select("id", "node").join(groups, "node", "left")
-           .select("id", F.coalesce("group", "node").alias("group")))
+    return (texts.select("id", "node").join(groups, "node", "left")
+            .select("id", "node", F.coalesce("group", "node").alias("group")))
+
+
+def group_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                          threshold: float = THRESHOLD) -> DataFrame:
+    """The group of every document: ``id_col`` and ``group_id``, the least id in the group.
+
+    Null texts count as empty. Texts without words are grouped only if they are equal.
+    One row is returned for each row, repeated ones included. Ids may be null; a group
+    of only such ids has a null ``group_id``.
+    """
+    ids = _grouped(docs, id_col, text_col, threshold)
     least = ids.groupBy("group").agg(F.min("id").alias("group_id"))
     return ids.join(least, "group").select(F.col("id").alias(id_col), "group_id")
 
 
 def keep_one(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
              threshold: float = THRESHOLD) -> DataFrame:
-    """The document with the least id of every group, with its columns unchanged."""
-    groups = group_near_duplicates(docs, id_col, text_col, threshold)
-    later = groups.where(F.col(id_col) != F.col("group_id")).select(id_col).distinct()
-    return docs.join(later, id_col, "left_anti")
+    """One row of every group, that with the least id, with its columns unchanged.
+
+    Ids may be repeated, also by unrelated texts, or null; null ids come last. Of rows
+    equal in id and text any one is kept.
+    """
+    rows = (_grouped(docs, id_col, text_col, threshold).groupBy("group", "id", "node")
+            .agg(F.count(F.lit(1)).alias("n")))
+    first = rows.groupBy("group").agg(F.min(F.struct(F.col("id").isNull().alias("none"), "id", "node")).alias("first"))
+    rows = rows.join(first, "group").select(
+        F.col("id").alias("_id"), F.col("node").alias("_node"), "n",
+        (F.col("id").eqNullSafe(F.col("first.id")) & (F.col("node") == F.col("first.node"))).alias("_stays"))
+    changed = materialize(rows.where(~F.col("_stays") | (F.col("n") > 1)).drop("n"))
+    text = F.md5(F.coalesce(text_col, F.lit("")))
+    same = F.col(id_col).eqNullSafe(F.col("_id")) & (text == F.col("_node"))
+    kept = docs.join(changed, same, "left_anti")
+    repeated = changed.where("_stays")
+    if repeated.isEmpty():
+        return kept
+    one = docs.join(repeated, same, "left_semi").withColumn("_text", text).dropDuplicates([id_col, "_text"])
+    return kept.unionByName(one.drop("_text"))

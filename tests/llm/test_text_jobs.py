@@ -122,6 +122,14 @@ def test_near_duplicates_share_a_group(docs, texts):
     assert near_duplicates.keep_one(docs).columns == docs.columns
 
 
+def test_one_row_of_each_group_stays_whatever_the_ids(spark, texts):
+    a, b, c, d = texts[0], texts[6], texts[7], texts[8]
+    near = texts[12]
+    rows = [(3, a), (5, near), (5, b), (7, c), (7, c), (None, c), (None, d), (None, d)]
+    kept = near_duplicates.keep_one(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert Counter(map(tuple, kept)) == Counter([(3, a), (5, b), (7, c), (None, d)])
+
+
 def test_phrases_equal_brute_force():
     word = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
     rng = random.Random(1)
