@@ -4,11 +4,11 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from basketlab.llm import (byte_bpe, decontaminate, fingerprints, language_id, line_dedup, near_duplicates, quality,
-                           repeats, token_counts, url_filter)
+from basketlab.llm import (byte_bpe, decontaminate, fingerprints, language_id, line_dedup, mixing, near_duplicates,
+                           phrases, quality, repeats, token_counts, url_filter)
 from basketlab.sources.tables import table
 
 TOKEN_LIMIT = 512
@@ -119,3 +119,21 @@ def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
     size = F.col("n_bytes")
     return kept.select("doc_id", "n_bytes", (size - F.octet_length("kept")).alias("n_removed"),
                        F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+MIX_WEIGHTS = (3, 1, 2)  # of the sources in code-point order, over and over
+MIX_SHARE = 1.5  # words of the mix for each word of the corpus
+
+
+def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Which documents a mix of one and a half times the corpus takes, with sources at set weights."""
+    docs = table(spark, sf_dir, "documents")
+    place = F.row_number().over(Window.orderBy(F.col("source").asc_nulls_last())) - 1
+    weight = F.get(F.array(*map(F.lit, MIX_WEIGHTS)), place % len(MIX_WEIGHTS))
+    weights = docs.select("source").distinct().select("source", weight.alias("weight"))
+    return mixing.mix(docs, weights, MIX_SHARE).drop("source")
+
+
+def collocations(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The 2000 phrases of each language whose words belong together most."""
+    return phrases.mine(table(spark, sf_dir, "documents"))
