@@ -18,7 +18,7 @@ from basketlab.session import materialize
 
 WORD = r"[^\x20\x09-\x0D]+"
 REPEATS = 2  # most times that a document may be taken
-BUCKET_ROWS = 50_000
+BUCKET_ROWS = 10_000
 EARLIER = (Window.unboundedPreceding, -1)
 SO_FAR = (Window.unboundedPreceding, Window.currentRow)
 
@@ -88,15 +88,15 @@ def mix(docs: DataFrame, weights: DataFrame, share: float, id_col: str = "doc_id
 
     turns = [turn(copy) for copy in range(repeats)]
     end = _first_beyond(sent.where("size > 0").select("size", F.explode(F.array(*turns)).alias("turn")),
-                        share * (totals.agg(F.sum("source_size")).first()[0] or 0), repeats * sent.count())
+                        share * (totals.agg(F.sum("source_size")).first()[0] or 0))
     times = sum((F.when(t < end, 1).otherwise(0) for t in turns), F.lit(0)) if end is not None else F.lit(repeats)
     return sent.select(F.col("id").alias(id_col), "source", "size", "source_size", F.coalesce("target", F.lit(0.0)).alias("target"),
                        F.when(F.col("size") > 0, F.col("size") * times).otherwise(0).cast("long").alias("taken"))
 
 
-def _first_beyond(turns: DataFrame, budget: float, rows: int) -> Column | None:
+def _first_beyond(turns: DataFrame, budget: float) -> Column | None:
     """The first ``turn`` at which the sizes so far exceed the budget; None if they never do."""
-    ranged = materialize(turns.repartitionByRange(1 + rows // BUCKET_ROWS, "turn").withColumn("part", F.spark_partition_id()))
+    ranged = materialize(turns.repartitionByRange("turn").withColumn("part", F.spark_partition_id()))
     parts = Window.orderBy("part").rowsBetween(*SO_FAR)
     full = (ranged.groupBy("part").agg(F.sum("size").alias("words")).withColumn("up_to", F.sum("words").over(parts))
             .where(F.col("up_to") > budget).orderBy("part").first())

@@ -38,8 +38,10 @@ def expected_phrases(rows, least: int, top: int) -> list[tuple]:
     return sorted(out)
 
 
-@pytest.mark.parametrize("least,top", [(30, 2000), (5, 12)])
-def test_equals_a_count_of_every_phrase(spark, least, top):
+@pytest.mark.parametrize("least,top,vocabulary", [(30, 2000, 1 << 22), (5, 12, 1 << 22), (30, 2000, 40)])
+def test_equals_a_count_of_every_phrase(spark, monkeypatch, least, top, vocabulary):
+    """With a small vocabulary, phrases of rarer words are counted by name."""
+    monkeypatch.setattr(phrases, "VOCABULARY", vocabulary)
     rng = random.Random(least)
     words = ["a", "B", "b", "Éa", "éa", "x\x0by", "日本", "c\x00", "-", "new york", "a\ta", *[f"w{i}" for i in range(60)]]
     ends = [" ", " ", " ", "  ", "\t", ". ", ",", "\n", "\r\n"]
