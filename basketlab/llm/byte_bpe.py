@@ -10,6 +10,7 @@ jobs read them.
 from __future__ import annotations
 
 import base64
+import hashlib
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import accumulate
@@ -76,6 +77,21 @@ def decode(ids: Column, ranks: str) -> Column:
     return run(ids)
 
 
+def summary(text: Column, ranks: str) -> Column:
+    """``n_tokens`` of a text, ``ids_sha256`` and the ``decoded_sha256`` of what the ids stand for, in one step."""
+    @F.pandas_udf("n_tokens long, ids_sha256 string, decoded_sha256 string")
+    def run(series: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        for texts in series:
+            encoding, token, rows = _encoding(ranks), _tokens(ranks).__getitem__, []
+            for text in texts:
+                ids = encoding.encode_to_numpy(text, disallowed_special=()).astype("<u4")
+                rows.append((len(ids), hashlib.sha256(ids).hexdigest(),
+                             hashlib.sha256(b"".join(map(token, ids.tolist()))).hexdigest()))
+            yield pd.DataFrame(rows, columns=["n_tokens", "ids_sha256", "decoded_sha256"])
+
+    return run(text)
+
+
 def _joined(column: str) -> Column:
     """Binary values of a group's pieces, joined in order."""
     parts = F.array_sort(F.collect_list(F.struct("run", F.hex(column).alias("hex"))))
@@ -90,10 +106,32 @@ def encode_documents(docs: DataFrame, ranks: str, id_col: str = "doc_id", text_c
     repeated ones included; other columns are left out.
     """
     texts = text_groups(docs, id_col, text_col)
-    size = F.length("text")
-    short = texts.where(size <= chunk).select("id", encode(F.col("text"), ranks).alias("ids"))
-    pieces = pieces_of_long_texts(texts.where(size > chunk), _starts, chunk, overlap)
+    short = texts.where(F.length("text") <= chunk).select("id", encode(F.col("text"), ranks).alias("ids"))
+    return (short.unionByName(_encode_long(texts, ranks, chunk, overlap))
+            .select(F.col("id").alias(id_col), _count("ids"), "ids"))
+
+
+def _count(ids: str) -> Column:
+    return (F.octet_length(ids) / 4).cast("long").alias("n_tokens")
+
+
+def _encode_long(texts: DataFrame, ranks: str, chunk: int, overlap: int) -> DataFrame:
+    """``id`` and ``ids`` of the texts beyond a chunk's length."""
+    pieces = pieces_of_long_texts(texts.where(F.length("text") > chunk), _starts, chunk, overlap)
     long = (pieces.select("id", "digest", "copies", "run", encode(F.col("piece"), ranks).alias("ids"))
             .groupBy("id", "digest", "copies").agg(_joined("ids").alias("ids")))
-    return (short.unionByName(repeat_copies(long).select("id", "ids"))
-            .select(F.col("id").alias(id_col), (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), "ids"))
+    return repeat_copies(long).select("id", "ids")
+
+
+def round_trips(docs: DataFrame, ranks: str, id_col: str = "doc_id", text_col: str = "text",
+                chunk: int = CHUNK, overlap: int = OVERLAP) -> DataFrame:
+    """Encode every text and decode it again: ``id_col`` and the columns of ``summary``.
+
+    Rows are treated as by ``encode_documents``. Where ids and bytes themselves aren't
+    needed, this keeps them inside the tasks.
+    """
+    texts = text_groups(docs, id_col, text_col)
+    short = texts.where(F.length("text") <= chunk).select("id", summary(F.col("text"), ranks).alias("found")).select("id", "found.*")
+    long = _encode_long(texts, ranks, chunk, overlap).select(
+        "id", _count("ids"), F.sha2("ids", 256).alias("ids_sha256"), F.sha2(decode(F.col("ids"), ranks), 256).alias("decoded_sha256"))
+    return short.unionByName(long).withColumnRenamed("id", id_col)

@@ -40,9 +40,7 @@ def token_totals(spark: SparkSession, sf_dir: str) -> DataFrame:
 def token_ids(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Digests of every document's token ids and of the bytes that they decode to."""
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
-    coded = byte_bpe.encode_documents(table(spark, sf_dir, "documents"), path)
-    return coded.select("doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"),
-                        F.sha2(byte_bpe.decode(F.col("ids"), path), 256).alias("decoded_sha256"))
+    return byte_bpe.round_trips(table(spark, sf_dir, "documents"), path)
 
 
 URL_RULES = [
