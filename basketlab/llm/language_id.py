@@ -26,7 +26,7 @@ ORDER = 5
 BITS = 12
 UNKNOWN = "und"
 EDGE = "\U0010ffff"  # stands before and after every text
-PIECE = 1_000_000  # characters handled at once
+PIECE = 250_000  # characters handled at once
 LEAD = 16  # characters of context repeated when a long text is cut
 DISCOUNT = 0.75
 RESULT = "lang_pred string, score double, rejected boolean"

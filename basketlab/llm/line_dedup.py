@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from basketlab.llm.words import hashed_words, mixed
+from basketlab.llm.words import free_names, hashed_words, mixed
 from basketlab.session import materialize, scratch_path
 
 THRESHOLD = 0.8
@@ -220,18 +220,20 @@ def deduplicate(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
 
     Documents are ordered by ``id_col``, nulls first, those of equal ids by a hash of
     their text. Rows equal in both count as one document and are treated alike. Lines
-    without a word stay. Null texts stay null and have no lines. Other columns are kept.
+    without a word stay. Null texts stay null and have no lines. Other columns are kept,
+    but for any named ``n_lines`` or ``n_removed``, which are replaced.
     """
     digest = F.xxhash64(text_col)
     own = docs.select(F.col(id_col).alias("id"), digest.alias("digest"), F.col(text_col).alias("text"))
+    own_id, own_digest, lost = free_names(docs.columns, "_id", "_digest", "_gone")
     gone = (repeated_lines(own.where(F.col("text").isNotNull()), threshold)
-            .groupBy(F.col("at.id").alias("_id"), F.col("at.digest").alias("_digest"))
-            .agg(F.collect_set("at.line").alias("_gone")))
-    found = docs.join(gone, docs[id_col].eqNullSafe(gone["_id"]) & (digest == gone["_digest"]), "left")
+            .groupBy(F.col("at.id").alias(own_id), F.col("at.digest").alias(own_digest))
+            .agg(F.collect_set("at.line").alias(lost)))
+    found = docs.join(gone, docs[id_col].eqNullSafe(gone[own_id]) & (digest == gone[own_digest]), "left")
     lines = F.split(text_col, "\n")
-    kept = F.filter(lines, lambda _, i: ~F.array_contains("_gone", i))
+    kept = F.filter(lines, lambda _, i: ~F.array_contains(lost, i))
     return (found.withColumns({
         "n_lines": F.when(F.col(text_col).isNull(), 0).otherwise(F.size(lines)),
-        "n_removed": F.when(F.col("_gone").isNull(), 0).otherwise(F.size("_gone")),
-        text_col: F.when(F.col("_gone").isNull(), F.col(text_col)).otherwise(F.array_join(kept, "\n"))})
-        .drop("_id", "_digest", "_gone"))
+        "n_removed": F.when(F.col(lost).isNull(), 0).otherwise(F.size(lost)),
+        text_col: F.when(F.col(lost).isNull(), F.col(text_col)).otherwise(F.array_join(kept, "\n"))})
+        .drop(own_id, own_digest, lost))

@@ -1,7 +1,7 @@
 """Near-duplicate documents by consistent weighted sampling.
 
 A text is the multiset of its runs of five words, each weighted by how often it occurs
-in the text and by the inverse of how many documents hold it. Improved consistent
+in the text and by the logarithm of how few documents hold it. Improved consistent
 weighted sampling draws samples from it such that two texts share a sample with a
 probability equal to their weighted Jaccard similarity. Samples are joined into bands;
 texts that agree in a band are candidates and are verified on their whole weights.
@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
-from basketlab.llm.words import STEP, hashed_words, mixed
+from basketlab.llm.words import STEP, free_names, hashed_words, mixed
 from basketlab.session import materialize
 
 WORDS = 5
@@ -51,7 +51,7 @@ def _shingles(texts: list[str]) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         owner = np.repeat(np.arange(block.count), counts)
         left = edges[1:][owner] - np.arange(len(words))  # words from here to the text's end
         runs = np.zeros(len(words), np.uint64)
-        for k in range(WORDS):
+        for k in range(min(WORDS, len(words))):
             some = len(words) - k
             runs[:some] = np.where(left[:some] > k, mixed(runs[:some] * STEP + words[k:]), runs[:some])
         keep = (left >= WORDS) | ((counts[owner] < WORDS) & (left == counts[owner]))
@@ -67,11 +67,14 @@ def _distinct(owner: np.ndarray, runs: np.ndarray) -> tuple[np.ndarray, np.ndarr
 
 
 class Rarity:
-    """Inverse document frequencies ``1 / (1 + share of documents)`` of common shingles; others get 1."""
+    """Inverse document frequencies ``log(1 + 1 / share of documents)``, relative to that of the share ``COMMON``.
+
+    Shingles of a smaller share get 1.
+    """
 
     def __init__(self, shingles: np.ndarray, shares: np.ndarray):
         order = np.argsort(shingles)
-        self.shingles, self.values = shingles[order], 1 / (1 + shares[order])
+        self.shingles, self.values = shingles[order], np.minimum(1, np.log1p(1 / shares[order]) / np.log1p(1 / COMMON))
 
     def __call__(self, shingles: np.ndarray) -> np.ndarray:
         if not len(self.shingles):
@@ -300,15 +303,16 @@ def keep_one(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     rows = (_grouped(docs, id_col, text_col, threshold).groupBy("group", "id", "node")
             .agg(F.count(F.lit(1)).alias("n")))
     first = rows.groupBy("group").agg(F.min(F.struct(F.col("id").isNull().alias("none"), "id", "node")).alias("first"))
+    own_id, own_node, stays, own_text = free_names(docs.columns, "_id", "_node", "_stays", "_text")
     rows = rows.join(first, "group").select(
-        F.col("id").alias("_id"), F.col("node").alias("_node"), "n",
-        (F.col("id").eqNullSafe(F.col("first.id")) & (F.col("node") == F.col("first.node"))).alias("_stays"))
-    changed = materialize(rows.where(~F.col("_stays") | (F.col("n") > 1)).drop("n"))
+        F.col("id").alias(own_id), F.col("node").alias(own_node), "n",
+        (F.col("id").eqNullSafe(F.col("first.id")) & (F.col("node") == F.col("first.node"))).alias(stays))
+    changed = materialize(rows.where(~F.col(stays) | (F.col("n") > 1)).drop("n"))
     text = F.md5(F.coalesce(text_col, F.lit("")))
-    same = F.col(id_col).eqNullSafe(F.col("_id")) & (text == F.col("_node"))
+    same = F.col(id_col).eqNullSafe(F.col(own_id)) & (text == F.col(own_node))
     kept = docs.join(changed, same, "left_anti")
-    repeated = changed.where("_stays")
+    repeated = changed.where(stays)
     if repeated.isEmpty():
         return kept
-    one = docs.join(repeated, same, "left_semi").withColumn("_text", text).dropDuplicates([id_col, "_text"])
-    return kept.unionByName(one.drop("_text"))
+    one = docs.join(repeated, same, "left_semi").withColumn(own_text, text).dropDuplicates([id_col, own_text])
+    return kept.unionByName(one.drop(own_text))

@@ -7,10 +7,20 @@ from dataclasses import dataclass
 
 import numpy as np
 
-BLOCK = 2_000_000  # characters handled at once
+BLOCK = 250_000  # characters handled at once
 STEP, MIX = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD6E8FEB86659FD93)
 
 
+def free_names(columns: list[str], *names: str) -> list[str]:
+    """The ``names``, with underscores added until none is the name of a column."""
+    taken, found = {c.lower() for c in columns}, []
+    for name in names:
+        while name.lower() in taken:
+            name += "_"
+        found.append(name)
+    return found
+
+
 def mixed(h: np.ndarray) -> np.ndarray:
     h = (h ^ (h >> np.uint64(32))) * MIX
     return h ^ (h >> np.uint64(29))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import random
 import re
@@ -56,6 +57,9 @@ def test_tokens_equal_the_library_however_texts_are_cut(spark, chunk, overlap):
                   coded.withColumn("back", byte_bpe.decode(F.col("ids"), ranks)).collect())
     assert got == Counter((i % 40, np.array(encoding.encode_ordinary(t or ""), "<u4").tobytes(), (t or "").encode())
                           for i, t in enumerate(rows))
+    digest = lambda raw: hashlib.sha256(raw).hexdigest()
+    assert (Counter(map(tuple, byte_bpe.round_trips(table, ranks, chunk=chunk, overlap=overlap).collect()))
+            == Counter((doc_id, len(ids) // 4, digest(ids), digest(back)) for doc_id, ids, back in got.elements()))
 
 
 def test_suffix_array_equals_sorting():
@@ -111,7 +115,7 @@ def test_removed_lines_equal_brute_force(docs, texts):
 
 def test_rarity_is_by_share_of_documents_in_small_tables_too(spark):
     table = spark.createDataFrame([("one two three four five" if i < 3 else f"text number {i} of this table {i}",) for i in range(10)], "text string")
-    assert near_duplicates._common_shingles(table).values.tolist() == pytest.approx([1 / 1.3])
+    assert near_duplicates._common_shingles(table).values.tolist() == pytest.approx([np.log(1 + 10 / 3) / np.log(101)])
 
 
 def test_near_duplicates_share_a_group(docs, texts):
@@ -130,6 +134,51 @@ def test_one_row_of_each_group_stays_whatever_the_ids(spark, texts):
     assert Counter(map(tuple, kept)) == Counter([(3, a), (5, b), (7, c), (None, d)])
 
 
+@pytest.mark.parametrize("texts", [["a b"], ["a"], ["a b c", "d"], ["a b c d e"], ["", "a", "a"]])
+def test_tables_of_a_few_words(spark, texts):
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    groups = {r.doc_id: r.group_id for r in near_duplicates.group_near_duplicates(rows).collect()}
+    assert groups == {i: texts.index(t) for i, t in enumerate(texts)}
+
+
+def test_near_duplicates_are_found(spark):
+    """At least nine in ten pairs of a weighted similarity of 0.8 share a group, and every group holds together."""
+    rng = random.Random(8)
+    texts = []
+    for _ in range(40):
+        words = [rng.choice(WORDS) for _ in range(rng.randint(20, 200))]
+        for _ in range(8):
+            own = list(words)
+            for _ in range(rng.randint(0, 1 + len(words) // 40)):
+                own[rng.randrange(len(own))] = rng.choice(WORDS)
+            texts.append(" ".join(own) + (" a notice that many of these texts have at their end" if rng.random() < 0.3 else ""))
+    runs = [Counter(tuple(w[i:i + 5]) for i in range(len(w) - 4)) for w in map(str.split, texts)]
+    held = Counter(run for own in runs for run in own)
+    weight = {run: min(1, np.log1p(len(texts) / n) / np.log(101)) if n >= max(2, len(texts) / 100) else 1 for run, n in held.items()}
+
+    def similarity(one: Counter, other: Counter) -> float:
+        common = sum(weight[r] * min(n, other[r]) for r, n in one.items())
+        return common / (sum(weight[r] * n for x in (one, other) for r, n in x.items()) - common)
+
+    near = [(i, j) for i in range(len(texts)) for j in range(i) if i // 8 == j // 8 and similarity(runs[i], runs[j]) >= 0.8]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    group = {r.doc_id: r.group_id for r in near_duplicates.group_near_duplicates(rows).collect()}
+    assert len(near) > 200 and np.mean([group[i] == group[j] for i, j in near]) >= 0.9
+    linked = {i for pair in near for i in pair}
+    assert all(group[i] == i for i in range(len(texts)) if i not in linked)
+    assert all(g // 8 == i // 8 for i, g in group.items())
+
+
+def test_columns_with_the_names_used_inside_are_kept(spark, texts):
+    rows = spark.createDataFrame([(i, t, i, "d", "g", 1, "t") for i, t in enumerate(texts)],
+                                 "doc_id long, text string, _id long, _digest string, _gone string, _stays int, _text string")
+    one = near_duplicates.keep_one(rows)
+    assert one.columns == rows.columns and all(r._id == r.doc_id for r in one.collect())
+    lines = line_dedup.deduplicate(rows)
+    assert lines.columns == [*rows.columns, "n_lines", "n_removed"]
+    assert all((r._id, r._digest, r._gone) == (r.doc_id, "d", "g") for r in lines.collect())
+
+
 def test_phrases_equal_brute_force():
     word = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
     rng = random.Random(1)
