@@ -23,6 +23,7 @@ number of baskets holding the itemset (within its group).
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import dataclass, field
 from functools import reduce
 
 from pyspark import StorageLevel
@@ -44,12 +45,12 @@ CODE = "item_code"
 Keep = Callable[[DataFrame, int, "DataFrame | None"], DataFrame]
 
 
-def _empty_itemsets(like: DataFrame, group_cols: list[str], support_name: str) -> DataFrame:
+def _empty_itemsets(like: DataFrame, group_cols: list[str]) -> DataFrame:
     fields = [like.schema[c] for c in group_cols]
     schema = T.StructType(fields + [
         T.StructField(ITEMSET, T.ArrayType(T.StringType(), False), False),
         T.StructField("k", T.LongType(), False),
-        T.StructField(support_name, T.LongType(), False),
+        T.StructField(SUPPORT, T.LongType(), False),
     ])
     return like.sparkSession.createDataFrame([], schema)
 
@@ -63,7 +64,7 @@ def _store(df: DataFrame) -> tuple[DataFrame, int]:
     return out, out.count()
 
 
-def _threshold_keep(support, group_cols: list[str]) -> Keep:
+def reaching(support, group_cols: list[str] | tuple[str, ...] = ()) -> Keep:
     """Keep rows reaching a constant support or a per-group threshold table."""
     if isinstance(support, int):
         if support < 1:
@@ -103,21 +104,48 @@ def _item_codes(survivors: DataFrame, n_survivors: int) -> tuple[DataFrame, int]
     return _store(codes)
 
 
-def _decode(levels: DataFrame, codes: DataFrame, n_codes: int, g: list[str]) -> DataFrame:
-    """Turn itemsets of item codes back into sorted arrays of items."""
-    spread = levels.select(*g, F.col(ITEMSET).alias("_codes"), "k", SUPPORT,
-                           F.explode(ITEMSET).alias(CODE))
-    named = join_bounded(spread, codes, CODE, "inner", n_codes)
-    return named.groupBy(*g, "_codes", "k", SUPPORT).agg(
-        F.array_sort(F.collect_list(ITEM)).alias(ITEMSET)).drop("_codes")
-
-
-def level_wise(pairs: DataFrame, keep: Keep, group_cols: list[str] | tuple[str, ...] = (),
-               max_size: int | None = None, support_name: str = SUPPORT) -> DataFrame:
+def _decode(levels: DataFrame, codes: DataFrame, n_codes: int, g: list[str], ordered: bool = False) -> DataFrame:
+    """Turn itemsets of item codes back into sorted arrays of items; ``ordered`` ones keep their order."""
+    spread = levels.select(*g, F.col(ITEMSET).alias("_codes"), "k", SUPPORT, F.posexplode(ITEMSET).alias("_at", CODE))
+    named = join_bounded(spread, codes, CODE, "inner", n_codes).groupBy(*g, "_codes", "k", SUPPORT)
+    if ordered:
+        listed = F.array_sort(F.collect_list(F.struct("_at", ITEM)))
+        return named.agg(F.transform(listed, lambda i: i[ITEM]).alias(ITEMSET)).drop("_codes")
+    return named.agg(F.array_sort(F.collect_list(ITEM)).alias(ITEMSET)).drop("_codes")
+
+
+@dataclass
+class Search:
+    """What a level-wise search found, by item codes."""
+
+    first: DataFrame  # surviving single items, by name
+    group_cols: list[str]
+    ordered: bool
+    codes: DataFrame | None = None  # each surviving item and its code
+    n_codes: int = 0
+    levels: list[DataFrame] = field(default_factory=list)  # surviving itemsets of two or more items
+    holders: list[DataFrame] = field(default_factory=list)  # for each size the baskets ``_b`` that hold each itemset
+    baskets: DataFrame | None = None  # each ``basket_id`` and its ``_b``; None where they are equal
+
+    def itemsets(self, support_name: str = SUPPORT) -> DataFrame:
+        """``(group..., itemset, k, support)`` for every survivor, by name."""
+        g = self.group_cols
+        first = self.first.withColumnRenamed(SUPPORT, support_name)
+        if not self.levels:
+            return first
+        coded = reduce(DataFrame.unionByName, [lv.select(*g, ITEMSET, "k", SUPPORT) for lv in self.levels])
+        decoded = _decode(coded, self.codes, self.n_codes, g, self.ordered)
+        return first.unionByName(decoded.select(*g, ITEMSET, "k", F.col(SUPPORT).alias(support_name)))
+
+
+def search(pairs: DataFrame, keep: Keep, group_cols: list[str] | tuple[str, ...] = (),
+           max_size: int | None = None, order_col: str | None = None) -> Search:
     """Run the level-wise search; ``keep`` decides which counted itemsets survive.
 
     ``pairs`` holds ``(group..., basket_id, item)``; duplicates are removed
-    here. Returns ``(group..., itemset, k, support)`` for every survivor.
+    here. With ``order_col``, itemsets are sequences: each item stands at its
+    least ``order_col`` in a basket, and an item is only appended to those that
+    stand strictly before it. Items at equal places are in no order.
 
     After level 1 the surviving items are replaced by int codes and baskets
     by long keys, so every later join, aggregate and checkpoint works on
@@ -126,46 +154,52 @@ def level_wise(pairs: DataFrame, keep: Keep, group_cols: list[str] | tuple[str,
     if max_size is not None and max_size < 1:
         raise ValueError("max_size must be >= 1")
     g = list(group_cols)
-    occ1_all = pairs.select(*g, BASKET, F.col(ITEM).cast("string").alias(ITEM)) \
-        .where(F.col(BASKET).isNotNull() & F.col(ITEM).isNotNull()).distinct()
+    known = pairs.where(F.col(BASKET).isNotNull() & F.col(ITEM).isNotNull())
+    item = F.col(ITEM).cast("string").alias(ITEM)
+    if order_col is None:
+        occ1_all, place = known.select(*g, BASKET, item).distinct(), []
+    else:
+        occ1_all, place = known.groupBy(*g, BASKET, item).agg(F.min(order_col).alias("_at")), [F.col("_at")]
 
     # Level 1: count each item once per basket.
     c1 = occ1_all.groupBy(*g, ITEM).agg(F.count(F.lit(1)).cast("long").alias(SUPPORT)) \
         .select(*g, F.array(ITEM).alias(ITEMSET), SUPPORT)
     l1, n1 = _store(keep(c1, 1, None))
     if n1 == 0:
-        return _empty_itemsets(occ1_all, g, support_name)
-    first = l1.select(*g, ITEMSET, F.lit(1).cast("long").alias("k"), F.col(SUPPORT).alias(support_name))
+        return Search(_empty_itemsets(occ1_all, g), g, bool(place))
+    found = Search(l1.select(*g, ITEMSET, F.lit(1).cast("long").alias("k"), SUPPORT), g, bool(place))
     if max_size == 1:
-        return first
+        return found
 
-    codes, n_codes = _item_codes(l1, n1)
+    found.codes, found.n_codes = codes, n_codes = _item_codes(l1, n1)
     frequent_items = l1.select(*g, F.element_at(ITEMSET, 1).alias(ITEM))
     kept = join_bounded(occ1_all, frequent_items, [*g, ITEM], "left_semi", n1)
     coded = join_bounded(kept, codes, ITEM, "inner", n_codes)
     if isinstance(coded.schema[BASKET].dataType, T.IntegralType):
-        occ1 = materialize(coded.select(*g, F.col(BASKET).cast("long").alias("_b"), F.col(CODE).alias("_i")))
+        occ1 = materialize(coded.select(*g, F.col(BASKET).cast("long").alias("_b"), F.col(CODE).alias("_i"), *place))
     else:
         # Wide basket keys (strings, structs) become long keys once.
         basket_keys = materialize(coded.select(BASKET).distinct()
                                   .withColumn("_b", F.monotonically_increasing_id()))
-        occ1 = materialize(coded.join(basket_keys, BASKET).select(*g, "_b", F.col(CODE).alias("_i")))
+        occ1 = materialize(coded.join(basket_keys, BASKET).select(*g, "_b", F.col(CODE).alias("_i"), *place))
+        found.baskets = basket_keys
+    found.holders.append(occ1.select(*g, "_b", F.array("_i").alias(ITEMSET)))
 
     # Level 2: pairs of surviving items inside each basket.
     keys = [*g, "_b"]
     # Shuffled on purpose: a broadcast join would leave each large basket's
     # pairs in the one task that holds the basket.
-    ext2 = (occ1.select(*keys, F.col("_i").alias("a"))
-            .join(occ1.select(*keys, F.col("_i").alias("b")), keys)
-            .where(F.col("a") < F.col("b")))
+    before, after = ("a", "b") if not place else ("at_a", "at_b")
+    ext2 = (occ1.select(*keys, F.col("_i").alias("a"), *[p.alias("at_a") for p in place])
+            .join(occ1.select(*keys, F.col("_i").alias("b"), *[p.alias("at_b") for p in place]), keys)
+            .where(F.col(before) < F.col(after)).select(*keys, "a", "b"))
     if max_size != 2:
         ext2 = ext2.persist(StorageLevel.MEMORY_AND_DISK)  # counted and then filtered
     c2 = ext2.groupBy(*g, "a", "b").agg(F.count(F.lit(1)).cast("long").alias(SUPPORT)) \
         .select(*g, F.array("a", "b").alias(ITEMSET), SUPPORT)
     l2, n2 = _store(keep(c2, 2, codes))
-    coded_levels: list[DataFrame] = []
     if n2 > 0:
-        coded_levels.append(l2.withColumn("k", F.lit(2).cast("long")))
+        found.levels.append(l2.withColumn("k", F.lit(2).cast("long")))
     if n2 > 0 and max_size != 2:
         survivors2 = l2.select(*g, F.element_at(ITEMSET, 1).alias("a"), F.element_at(ITEMSET, 2).alias("b"))
         occ2, n_steps = _store(join_bounded(ext2, survivors2, [*g, "a", "b"], "left_semi", n2))
@@ -173,6 +207,7 @@ def level_wise(pairs: DataFrame, keep: Keep, group_cols: list[str] | tuple[str,
         pair_steps = occ2.select(*keys, F.col("a").alias("_last"), F.col("b").alias("_next"))
         steps_table = None
         occ_k = occ2.select(*keys, F.array("a", "b").alias(ITEMSET), F.col("b").alias("_last"))
+        found.holders.append(occ_k.drop("_last"))
         k = 2
         while max_size is None or k < max_size:
             if k == 3 and n_steps >= BUCKETED_STEPS_ROWS:
@@ -194,7 +229,7 @@ def level_wise(pairs: DataFrame, keep: Keep, group_cols: list[str] | tuple[str,
             if nk == 0:
                 release(ext)
                 break
-            coded_levels.append(lk.withColumn("k", F.lit(k + 1).cast("long")))
+            found.levels.append(lk.withColumn("k", F.lit(k + 1).cast("long")))
             if k + 1 == max_size:
                 release(ext)
                 break
@@ -202,15 +237,17 @@ def level_wise(pairs: DataFrame, keep: Keep, group_cols: list[str] | tuple[str,
                                                 "left_semi", nk))
             release(ext)
             occ_k = next_occ
+            found.holders.append(occ_k.drop("_last"))
             k += 1
         if steps_table:
             drop_table(pairs.sparkSession, steps_table)
-    if not coded_levels:
-        return first
-    coded_all = reduce(DataFrame.unionByName, [lv.select(*g, ITEMSET, "k", SUPPORT) for lv in coded_levels])
-    decoded = _decode(coded_all, codes, n_codes, g).select(
-        *g, ITEMSET, "k", F.col(SUPPORT).alias(support_name))
-    return first.unionByName(decoded)
+    return found
+
+
+def level_wise(pairs: DataFrame, keep: Keep, group_cols: list[str] | tuple[str, ...] = (),
+               max_size: int | None = None, support_name: str = SUPPORT) -> DataFrame:
+    """``(group..., itemset, k, support)`` for every itemset that ``search`` lets survive."""
+    return search(pairs, keep, group_cols, max_size).itemsets(support_name)
 
 
 def frequent_itemsets(pairs: DataFrame, support, group_cols: list[str] | tuple[str, ...] = (),
@@ -221,7 +258,17 @@ def frequent_itemsets(pairs: DataFrame, support, group_cols: list[str] | tuple[s
     each group its own threshold (groups without a row yield nothing).
     Returns ``(group..., itemset, k, support)``.
     """
-    return level_wise(pairs, _threshold_keep(support, list(group_cols)), group_cols, max_size)
+    return level_wise(pairs, reaching(support, list(group_cols)), group_cols, max_size)
+
+
+def frequent_sequences(visits: DataFrame, support: int, order_col: str, max_size: int | None = None) -> DataFrame:
+    """Every sequence of distinct items that at least ``support`` baskets hold in that order.
+
+    A basket holds a sequence if it has all its items, each strictly later by
+    ``order_col`` than the one before; others may lie between. An item counts at
+    its first place. Returns ``(itemset, k, support)``, items in their order.
+    """
+    return search(visits, reaching(support), (), max_size, order_col).itemsets()
 
 
 def local_frequent_itemsets(chunked: DataFrame, support: int,
@@ -232,7 +279,7 @@ def local_frequent_itemsets(chunked: DataFrame, support: int,
     In a chunk whose threshold is 1 every subset of a basket is frequent, 2^n of
     them for n items; ``max_size`` bounds the search where that is too much.
     """
-    keep = _threshold_keep(chunk_thresholds(chunked, support).select(CHUNK, "threshold"), [CHUNK])
+    keep = reaching(chunk_thresholds(chunked, support).select(CHUNK, "threshold"), [CHUNK])
     return level_wise(chunked, keep, [CHUNK], max_size, support_name="local_support")
 
 
@@ -249,7 +296,7 @@ def candidate_counts(chunked: DataFrame, support: int, max_size: int | None = No
     chunks. So do its subsets, which reach it too, and every count is exact.
     Returns ``(chunk_id, itemset, k, local_count)`` without zeros.
     """
-    reached = _threshold_keep(chunk_thresholds(chunked, support).select(CHUNK, "threshold"), [CHUNK])
+    reached = reaching(chunk_thresholds(chunked, support).select(CHUNK, "threshold"), [CHUNK])
 
     def keep(counts: DataFrame, k: int, codes: DataFrame | None) -> DataFrame:
         counts = materialize(counts)

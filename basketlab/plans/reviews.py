@@ -23,6 +23,7 @@ from basketlab.functions.time import utc_year
 from basketlab.operators import baskets as B
 from basketlab.operators import mining as M
 from basketlab.operators import report as R
+from basketlab.operators.recommend import implied_items, related_items
 from basketlab.operators.support import array_k_subsets, containment_join, count_support
 from basketlab.session import materialize, scratch_path
 from basketlab.sources.tables import table
@@ -33,6 +34,7 @@ NUM_CHUNKS = 2
 CHUNK_CHOICES = (1, 2, 4, 8)
 PROBE_ITEMS = 8
 TOP_PAIRS = 100
+RELATED, RELATED_USERS = 10, 5  # businesses listed for each, and users that make two related
 SWEEP_FRACTIONS = (0.004, 0.002, 0.001)
 
 
@@ -295,6 +297,18 @@ def closed_itemsets(spark: SparkSession, tables_dir: str) -> DataFrame:
     return M.closed_itemsets(_case1_frequent(spark, tables_dir))
 
 
+def related_businesses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every business the ten others whose reviewers overlap most with its own."""
+    found = related_items(materialize(user_basket_pairs(spark, tables_dir)), RELATED_USERS, RELATED)
+    return found.select(F.col(B.ITEM).alias("business_id"), "position", F.col("related").alias("related_id"), "shared", "similarity")
+
+
+def user_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Businesses that a user's reviews imply and that the user hasn't reviewed yet."""
+    pairs, s = _case1(spark, tables_dir)
+    return implied_items(pairs, s).select(F.col(B.BASKET).alias("user_id"), F.col(B.ITEM).alias("business_id"), "confidence")
+
+
 # ---------------------------------------------------------------- presentation
 
 def level_lists(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -54,6 +54,10 @@ JOBS = {
     "parts_per_order_itemsets": orders.parts_per_order_itemsets,
     "orders_per_part_itemsets": orders.orders_per_part_itemsets,
     "checkin_session_itemsets": checkins.checkin_session_itemsets,
+    "visit_sequences": checkins.visit_sequences,
+    "related_businesses": reviews.related_businesses,
+    "user_recommendations": reviews.user_recommendations,
+    "two_pass_candidates_case2": reviews.two_pass_candidates_case2,
 }
 
 
