@@ -29,7 +29,8 @@ from basketlab.session import materialize
 LONGEST = 4
 VOCABULARY = 1 << 22  # most words whose ids are sent to every task, at 12 bytes each
 BLOCK = 500_000  # bytes split into words at once
-HELD = 4_000_000  # occurrences counted at once
+HELD = 3_000_000  # occurrences counted at once
+NAMED = 400_000  # words counted by name at once
 RANKED = 8192  # words, and phrases of each length, that have a place in the tiles
 TILE = 1024  # side of a tile
 DENSE = 64  # a tile with an occurrence for this many cells is counted as an array
@@ -174,6 +175,7 @@ def _tiled_counts(high: np.ndarray, low: np.ndarray, across: np.ndarray, down: n
     yield _sorted_counts(high[~ranked], low[~ranked])
     high, low, across, down = high[ranked], low[ranked], across[ranked], down[ranked]
     side = RANKED // TILE
+    across, down = across.astype(np.int32), down.astype(np.int32)
     tile = (across // TILE * side + down // TILE).astype(np.int16)
     order = np.argsort(tile, kind="stable")
     edges = np.searchsorted(tile[order], np.arange(side * side + 1))
@@ -214,7 +216,7 @@ def _count_words(texts: DataFrame) -> DataFrame:
                 for row, times in zip(rows.tolist(), n.tolist()):
                     names[languages[row]] = languages[row], ""
                     counts[languages[row]] = counts.get(languages[row], 0) + times
-            if len(names) * 4 > HELD:
+            if len(names) > NAMED:
                 yield counted()
                 names.clear(), counts.clear()
         if names:
@@ -246,18 +248,20 @@ def _count_phrases(texts: DataFrame, vocabulary, levels: list) -> DataFrame:
         held, size = [], 0
 
         def counted() -> Iterator[pa.RecordBatch]:
-            high, low, left_high, left_low, last = map(np.concatenate, zip(*held))
-            across = known[-1].rank(left_high, left_low) if known else np.minimum((left_high >> 32) - 1, RANKED)
-            for columns in _tiled_counts(high, low, across, np.minimum(last - 1, RANKED)):
+            columns = [np.concatenate(parts) for parts in zip(*held)]
+            held.clear()
+            for columns in _tiled_counts(*columns):
                 yield pa.RecordBatch.from_arrays(list(map(pa.array, columns)), ["high", "low", "n"])
 
         for batch in batches:
             for words in _words(batch):
-                held.append(_phrases(words, vocabulary.value.find(words.keys), known))
-                size += len(held[-1][0])
+                high, low, left_high, left_low, last = _phrases(words, vocabulary.value.find(words.keys), known)
+                across = known[-1].rank(left_high, left_low) if known else np.minimum((left_high >> 32) - 1, RANKED)
+                held.append((high, low, across.astype(np.int16), np.minimum(last - 1, RANKED).astype(np.int16)))
+                size += len(high)
                 if size >= HELD:
                     yield from counted()
-                    held, size = [], 0
+                    size = 0
         if size:
             yield from counted()
 
