@@ -23,8 +23,8 @@ from basketlab.sources.tables import table
 class MalformedLinesError(ValueError):
     """Strict ingestion found lines that are neither headers nor pairs."""
 
-    def __init__(self, n_malformed: int, examples: list[tuple[str, int, str]]):
-        self.n_malformed = n_malformed
+    def __init__(self, n_malformed: int, n_pairs: int, examples: list[tuple[str, int, str]]):
+        self.n_malformed, self.n_pairs = n_malformed, n_pairs
         self.examples = examples
         shown = "; ".join(f"{f}:{n}: {v!r}" for f, n, v in examples)
         super().__init__(f"{n_malformed} malformed line(s), nothing written; first: {shown}")
@@ -87,7 +87,7 @@ def ingest_pairs_strict(spark: SparkSession, folder: str, out_dir: str | None =
     if n_bad:
         examples = [(r.file_name, r.line_no, r.value)
                     for r in bad.orderBy("file_name", "line_no").limit(3).collect()]
-        raise MalformedLinesError(n_bad, examples)
+        raise MalformedLinesError(n_bad, L.parse_pairs(lines).count(), examples)
     L.parse_pairs(lines).write.mode("overwrite").parquet(f"{out}/pairs")
     return spark.read.parquet(f"{out}/pairs")
 
@@ -95,15 +95,15 @@ def ingest_pairs_strict(spark: SparkSession, folder: str, out_dir: str | None =
 def strict_ingest_outcome(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Run strict ingestion and report the outcome as one row.
 
-    ``status`` is 'loaded' or 'rejected'; ``n_malformed`` counts the lines
-    that stopped the job; ``n_pairs`` the rows written (0 when rejected).
+    ``status`` is 'loaded' or 'failed'; ``n_malformed`` counts the lines that
+    stopped the load, ``n_pairs`` the well-formed ones, written or not.
     """
     out = out_dir or scratch_path(spark, "pairs_ingest_strict")
     try:
         loaded = ingest_pairs_strict(spark, folder, out)
         row = ("loaded", 0, loaded.count())
     except MalformedLinesError as err:
-        row = ("rejected", err.n_malformed, 0)
+        row = ("failed", err.n_malformed, err.n_pairs)
     return spark.createDataFrame([row], "status string, n_malformed bigint, n_pairs bigint")
 
 
@@ -129,16 +129,16 @@ def two_pass_itemsets_from_folder(spark: SparkSession, folder: str,
     return spark.read.parquet(f"{out}/frequent_itemsets")
 
 
-def two_pass_report_from_folder(spark: SparkSession, folder: str,
-                                out_dir: str | None = None) -> DataFrame:
-    """Mine business baskets of users from exported pairs and write the text report.
+def two_pass_report_from_folder(spark: SparkSession, folder: str, out_dir: str | None = None,
+                                basket_col: str = "business_id", item_col: str = "user_id",
+                                support: int | None = None) -> DataFrame:
+    """Mine baskets of exported pairs, by default businesses of users, and write the text report.
 
-    Support is max(5, ceil(N/100)); two chunks by rank of business id.
-    Returns the report lines as read back from the written file.
+    ``support`` is max(5, ceil(N/100)) unless it is given; two chunks by rank of
+    the basket's id. Returns the report lines as read back from the written file.
     """
     out = out_dir or scratch_path(spark, "two_pass_report")
-    pairs, n = _folder_pairs(spark, folder, "business_id", "user_id")
-    s = support_for(n, 100)
-    candidates, frequent = M.son_frequent_itemsets(materialize(B.chunk_by_rank(pairs, 2)), s)
+    pairs, n = _folder_pairs(spark, folder, basket_col, item_col)
+    candidates, frequent = M.son_frequent_itemsets(materialize(B.chunk_by_rank(pairs, 2)), support or support_for(n, 100))
     R.write_report(R.report_lines(spark, candidates, frequent), out)
     return R.read_report(spark, out)

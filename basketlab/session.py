@@ -9,6 +9,8 @@ reliable ``checkpoint()`` into the cluster's shared checkpoint folder
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -54,6 +56,22 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+@contextmanager
+def arrow_batches(spark: SparkSession, rows: int) -> Iterator[None]:
+    """Send Python workers at most ``rows`` rows at a time in all that runs inside.
+
+    For rows that hold whole texts or long arrays, of which the usual 10,000 take
+    much memory. Results that are only planned inside keep the session's setting.
+    """
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(name)
+    spark.conf.set(name, min(rows, int(before)) if int(before) > 0 else rows)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def bucketed(df: DataFrame, keys: list[str], name: str, buckets: int) -> tuple[DataFrame, str]:
     """Write ``df`` once as a table bucketed and sorted on ``keys``.
 
