@@ -44,6 +44,14 @@ CODE = "item_code"
 # they hold int item codes and ``codes`` maps each item to its code.
 Keep = Callable[[DataFrame, int, "DataFrame | None"], DataFrame]
 
+# count(occurrences, columns) -> a row (columns..., support) for each itemset.
+Count = Callable[[DataFrame, list[str]], DataFrame]
+
+
+def count_rows(occurrences: DataFrame, columns: list[str]) -> DataFrame:
+    """In how many baskets each itemset occurs."""
+    return occurrences.groupBy(*columns).agg(F.count(F.lit(1)).cast("long").alias(SUPPORT))
+
 
 def _empty_itemsets(like: DataFrame, group_cols: list[str]) -> DataFrame:
     fields = [like.schema[c] for c in group_cols]
@@ -64,6 +72,11 @@ def _store(df: DataFrame) -> tuple[DataFrame, int]:
     return out, out.count()
 
 
+def named(itemsets: DataFrame, codes: DataFrame, n_codes: int, others: list[str]) -> DataFrame:
+    """Itemsets of item codes by name, with the columns ``others``."""
+    return _decode(itemsets.select(*others, ITEMSET, F.size(ITEMSET).cast("long").alias("k"), SUPPORT), codes, n_codes, others)
+
+
 def reaching(support, group_cols: list[str] | tuple[str, ...] = ()) -> Keep:
     """Keep rows reaching a constant support or a per-group threshold table."""
     if isinstance(support, int):
@@ -139,13 +152,16 @@ class Search:
 
 
 def search(pairs: DataFrame, keep: Keep, group_cols: list[str] | tuple[str, ...] = (),
-           max_size: int | None = None, order_col: str | None = None) -> Search:
+           max_size: int | None = None, order_col: str | None = None, ordered: bool = False,
+           count: Count = count_rows) -> Search:
     """Run the level-wise search; ``keep`` decides which counted itemsets survive.
 
     ``pairs`` holds ``(group..., basket_id, item)``; duplicates are removed
-    here. With ``order_col``, itemsets are sequences: each item stands at its
-    least ``order_col`` in a basket, and an item is only appended to those that
-    stand strictly before it. Items at equal places are in no order.
+    here. With ``order_col``, each item stands at its least ``order_col`` in a
+    basket, and a basket holds an itemset from its last item's place on (``_at``
+    in ``holders``). If also ``ordered``, itemsets are sequences: an item is only
+    appended to those that stand strictly before it, and items at equal places
+    are in no order. ``count`` may count occurrences by their place.
 
     After level 1 the surviving items are replaced by int codes and baskets
     by long keys, so every later join, aggregate and checkpoint works on
@@ -162,12 +178,11 @@ def search(pairs: DataFrame, keep: Keep, group_cols: list[str] | tuple[str, ...]
         occ1_all, place = known.groupBy(*g, BASKET, item).agg(F.min(order_col).alias("_at")), [F.col("_at")]
 
     # Level 1: count each item once per basket.
-    c1 = occ1_all.groupBy(*g, ITEM).agg(F.count(F.lit(1)).cast("long").alias(SUPPORT)) \
-        .select(*g, F.array(ITEM).alias(ITEMSET), SUPPORT)
+    c1 = count(occ1_all, [*g, ITEM]).select(*g, F.array(ITEM).alias(ITEMSET), SUPPORT)
     l1, n1 = _store(keep(c1, 1, None))
     if n1 == 0:
-        return Search(_empty_itemsets(occ1_all, g), g, bool(place))
-    found = Search(l1.select(*g, ITEMSET, F.lit(1).cast("long").alias("k"), SUPPORT), g, bool(place))
+        return Search(_empty_itemsets(occ1_all, g), g, ordered)
+    found = Search(l1.select(*g, ITEMSET, F.lit(1).cast("long").alias("k"), SUPPORT), g, ordered)
     if max_size == 1:
         return found
 
@@ -183,20 +198,20 @@ def search(pairs: DataFrame, keep: Keep, group_cols: list[str] | tuple[str, ...]
                                   .withColumn("_b", F.monotonically_increasing_id()))
         occ1 = materialize(coded.join(basket_keys, BASKET).select(*g, "_b", F.col(CODE).alias("_i"), *place))
         found.baskets = basket_keys
-    found.holders.append(occ1.select(*g, "_b", F.array("_i").alias(ITEMSET)))
+    found.holders.append(occ1.select(*g, "_b", F.array("_i").alias(ITEMSET), *place))
 
     # Level 2: pairs of surviving items inside each basket.
     keys = [*g, "_b"]
     # Shuffled on purpose: a broadcast join would leave each large basket's
     # pairs in the one task that holds the basket.
-    before, after = ("a", "b") if not place else ("at_a", "at_b")
+    before, after = ("at_a", "at_b") if ordered else ("a", "b")
     ext2 = (occ1.select(*keys, F.col("_i").alias("a"), *[p.alias("at_a") for p in place])
             .join(occ1.select(*keys, F.col("_i").alias("b"), *[p.alias("at_b") for p in place]), keys)
-            .where(F.col(before) < F.col(after)).select(*keys, "a", "b"))
+            .where(F.col(before) < F.col(after))
+            .select(*keys, "a", "b", *[F.greatest("at_a", "at_b").alias("_at") for _ in place]))
     if max_size != 2:
         ext2 = ext2.persist(StorageLevel.MEMORY_AND_DISK)  # counted and then filtered
-    c2 = ext2.groupBy(*g, "a", "b").agg(F.count(F.lit(1)).cast("long").alias(SUPPORT)) \
-        .select(*g, F.array("a", "b").alias(ITEMSET), SUPPORT)
+    c2 = count(ext2, [*g, "a", "b"]).select(*g, F.array("a", "b").alias(ITEMSET), SUPPORT)
     l2, n2 = _store(keep(c2, 2, codes))
     if n2 > 0:
         found.levels.append(l2.withColumn("k", F.lit(2).cast("long")))
@@ -204,9 +219,9 @@ def search(pairs: DataFrame, keep: Keep, group_cols: list[str] | tuple[str, ...]
         survivors2 = l2.select(*g, F.element_at(ITEMSET, 1).alias("a"), F.element_at(ITEMSET, 2).alias("b"))
         occ2, n_steps = _store(join_bounded(ext2, survivors2, [*g, "a", "b"], "left_semi", n2))
         release(ext2)
-        pair_steps = occ2.select(*keys, F.col("a").alias("_last"), F.col("b").alias("_next"))
+        pair_steps = occ2.select(*keys, F.col("a").alias("_last"), F.col("b").alias("_next"), *[p.alias("_next_at") for p in place])
         steps_table = None
-        occ_k = occ2.select(*keys, F.array("a", "b").alias(ITEMSET), F.col("b").alias("_last"))
+        occ_k = occ2.select(*keys, F.array("a", "b").alias(ITEMSET), F.col("b").alias("_last"), *place)
         found.holders.append(occ_k.drop("_last"))
         k = 2
         while max_size is None or k < max_size:
@@ -221,10 +236,10 @@ def search(pairs: DataFrame, keep: Keep, group_cols: list[str] | tuple[str, ...]
             # reshuffled on (basket, last item), which spreads large baskets.
             ext = (occ_k.join(pair_steps.hint("merge"), [*keys, "_last"])
                    .select(*keys, F.array_append(ITEMSET, F.col("_next")).alias(ITEMSET),
-                           F.col("_next").alias("_last")))
+                           F.col("_next").alias("_last"), *[F.greatest("_at", "_next_at").alias("_at") for _ in place]))
             # Counted and then filtered: keep it instead of joining twice.
             ext = ext.persist(StorageLevel.MEMORY_AND_DISK)
-            counts = ext.groupBy(*g, ITEMSET).agg(F.count(F.lit(1)).cast("long").alias(SUPPORT))
+            counts = count(ext, [*g, ITEMSET])
             lk, nk = _store(keep(counts, k + 1, codes))
             if nk == 0:
                 release(ext)
@@ -268,7 +283,7 @@ def frequent_sequences(visits: DataFrame, support: int, order_col: str, max_size
     ``order_col`` than the one before; others may lie between. An item counts at
     its first place. Returns ``(itemset, k, support)``, items in their order.
     """
-    return search(visits, reaching(support), (), max_size, order_col).itemsets()
+    return search(visits, reaching(support), (), max_size, order_col, ordered=True).itemsets()
 
 
 def local_frequent_itemsets(chunked: DataFrame, support: int,

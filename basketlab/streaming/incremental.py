@@ -1,138 +1,185 @@
-"""Daily incremental batch jobs: rows grouped by the UTC date of ``ingest_ts``.
-
-Each commit applies the next run of pending day-batches, in date order, and
-writes a new version folder ``<store>/v=<last applied date>``; the newest
-version holding a ``_SUCCESS`` marker is the stored table. Progress is
-therefore the version list itself: after a stop, a run resumes at the first
-day after the newest version, and a batch merged twice changes nothing
-because merging is a set union. A commit rewrites the stored table, so
-``days_per_commit`` trades freshness against write volume when catching up.
+"""Daily batch jobs over arriving rows, grouped by the UTC date of ``ingest_ts``.
+
+A store holds a log, whose rows say on which day they were added, and a table with a row
+for each committed day. A run writes one folder of the log, named after the last committed
+day, then commits its days. If it stops before that, the next run writes the same folder
+again, so a day is never applied in part. A run a day makes a folder a day; catching up on
+many days takes one pass over the rows and adds the same rows.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from basketlab.functions.itemsets import support_for
+from basketlab.functions.itemsets import ceil_div
 from basketlab.functions.time import utc_date
 from basketlab.operators import baskets as B
 from basketlab.operators import mining as M
-from basketlab.session import materialize
+from basketlab.session import join_bounded, materialize
+
+DAY = "batch_date"
+BASKETS_DDL = "user_id string, items array<string>"
+ITEMSETS_DDL = "itemset array<string>, k bigint, support bigint"
+SO_FAR = (Window.unboundedPreceding, Window.currentRow)
+
 
-BASKETS_DDL = "user_id STRING, items ARRAY<STRING>"
+def _exists(spark: SparkSession, path: str) -> bool:
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path)
 
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath, hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+def _commits(spark: SparkSession, store_dir: str) -> DataFrame:
+    """The committed days and what was noted with them."""
+    path = f"{store_dir}/commits"
+    return spark.read.parquet(path) if _exists(spark, f"{path}/_SUCCESS") else spark.createDataFrame([], f"{DAY} date, threshold bigint")
 
 
 def committed_dates(spark: SparkSession, store_dir: str) -> list[dt.date]:
-    """Dates of the committed versions below ``store_dir``, oldest first."""
-    jvm = spark.sparkContext._jvm
-    root, fs = _fs(spark, store_dir)
-    if not fs.exists(root):
-        return []
-    dates = []
-    for status in fs.listStatus(root):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith("v="):
-            if fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-                dates.append(dt.date.fromisoformat(name[2:]))
-    return sorted(dates)
+    """Committed days of a store, oldest first."""
+    return sorted(r[DAY] for r in _commits(spark, store_dir).select(DAY).distinct().collect())
 
 
-def _version(store_dir: str, day: dt.date) -> str:
-    return f"{store_dir.rstrip('/')}/v={day.isoformat()}"
+def _log(spark: SparkSession, store_dir: str, ddl: str, last: dt.date | None) -> DataFrame:
+    """Rows of all committed days up to ``last``; a stopped run may have left others."""
+    if last is None or not _exists(spark, f"{store_dir}/log"):
+        return spark.createDataFrame([], f"{ddl}, {DAY} date")
+    # One row for each day of arrival.
+    days = _commits(spark, store_dir).where(F.col(DAY) <= F.lit(last)).select(DAY).distinct()
+    return spark.read.schema(f"{ddl}, {DAY} date").parquet(f"{store_dir}/log").drop("after").join(F.broadcast(days), DAY, "left_semi")
 
 
-def with_batch_date(rows: DataFrame, ts_col: str = "ingest_ts") -> DataFrame:
-    """Add ``batch_date``: the UTC date of arrival."""
-    return rows.withColumn("batch_date", utc_date(ts_col))
+def _write_days(rows: DataFrame, days: DataFrame, store_dir: str, last: dt.date | None) -> None:
+    """Add the rows of the days after ``last``, in place of what a stopped run left, then commit the ``days``."""
+    (rows.repartitionByRange(DAY).sortWithinPartitions(DAY).write.mode("overwrite")
+     .parquet(f"{store_dir}/log/after={last or 'start'}"))
+    days.coalesce(1).write.mode("append").parquet(f"{store_dir}/commits")
 
 
-def _pending(rows: DataFrame, after: dt.date | None) -> list[dt.date]:
-    dates = rows.select("batch_date").distinct()
-    if after is not None:
-        dates = dates.where(F.col("batch_date") > F.lit(after))
-    # One row per day of arrival, a bounded list.
-    return sorted(r.batch_date for r in dates.collect())
+def first_days(rows: DataFrame) -> DataFrame:
+    """Each pair of ``user_id`` and ``business_id``, both known, with the day on which it first arrived."""
+    return (rows.where(F.col("user_id").isNotNull() & F.col("business_id").isNotNull())
+            .groupBy("user_id", "business_id").agg(F.min(utc_date("ingest_ts")).alias(DAY)))
 
 
-def _groups(days: list[dt.date], size: int) -> list[list[dt.date]]:
-    return [days[i:i + size] for i in range(0, len(days), max(1, size))]
+def _pending(spark: SparkSession, rows: DataFrame, store_dir: str, until: dt.date | None) -> tuple[dt.date | None, DataFrame]:
+    """The last committed day, and the later days on which rows arrived."""
+    last = _commits(spark, store_dir).agg(F.max(DAY)).first()[0]
+    days = rows.select(utc_date("ingest_ts").alias(DAY)).distinct()
+    days = days if last is None else days.where(F.col(DAY) > F.lit(last))
+    return last, materialize(days if until is None else days.where(F.col(DAY) <= F.lit(until)))
 
 
-def merge_baskets(stored: DataFrame, batch_pairs: DataFrame) -> DataFrame:
-    """Add a batch's (user_id, business_id) pairs to a stored basket table.
+# ---------------------------------------------------------------- baskets
 
-    A user's items become the sorted union of stored and new businesses; a new
-    user is created. Merging the same batch again leaves the table unchanged.
-    """
-    fresh = batch_pairs.groupBy("user_id").agg(F.collect_set("business_id").alias("_new"))
-    joined = stored.join(fresh, "user_id", "full_outer")
-    empty = F.array().cast("array<string>")
-    items = F.array_sort(F.array_union(F.coalesce(F.col("items"), empty),
-                                       F.coalesce(F.col("_new"), empty)))
-    return joined.select("user_id", items.alias("items"))
-
-
-def upsert_basket_batches(spark: SparkSession, rows: DataFrame, store_dir: str,
-                          days_per_commit: int = 1, max_commits: int | None = None,
-                          replay_last: bool = False) -> DataFrame:
-    """Merge pending day-batches of review rows into the stored user basket table.
-
-    ``rows`` needs ``user_id``, ``business_id`` and ``ingest_ts``. With
-    ``replay_last``, the newest committed day is merged once more first (a
-    replayed delivery), which must leave the table unchanged. Returns the
-    stored table after the last commit, with ``n_items``.
+def upsert_basket_batches(spark: SparkSession, rows: DataFrame, store_dir: str, until: dt.date | None = None) -> DataFrame:
+    """Merge the days that are not in the store yet, up to ``until``, and return the basket table.
+
+    A day adds the pairs that first arrived on it. A day that is delivered again adds none,
+    so the table stays as it is.
     """
-    pairs = with_batch_date(rows).where(F.col("user_id").isNotNull() & F.col("business_id").isNotNull()) \
-        .select("user_id", "business_id", "batch_date")
-    done = committed_dates(spark, store_dir)
-    stored = (spark.read.parquet(_version(store_dir, done[-1])) if done
-              else spark.createDataFrame([], BASKETS_DDL))
-    if replay_last and done:
-        again = pairs.where(F.col("batch_date") == F.lit(done[-1]))
-        # Cut the read of the version folder before overwriting it.
-        merged = materialize(merge_baskets(stored, again))
-        merged.write.mode("overwrite").parquet(_version(store_dir, done[-1]))
-        stored = spark.read.parquet(_version(store_dir, done[-1]))
-    for n, group in enumerate(_groups(_pending(pairs, done[-1] if done else None), days_per_commit)):
-        if max_commits is not None and n >= max_commits:
-            break
-        batch = pairs.where(F.col("batch_date").isin(group))
-        merge_baskets(stored, batch).write.mode("overwrite").parquet(_version(store_dir, group[-1]))
-        stored = spark.read.parquet(_version(store_dir, group[-1]))
-    return stored.select("user_id", "items", F.size("items").cast("long").alias("n_items"))
-
-
-def refresh_itemset_batches(spark: SparkSession, rows: DataFrame, store_dir: str,
-                            days_per_commit: int = 1, max_commits: int | None = None) -> DataFrame:
-    """After each pending day-batch, replace the stored frequent itemsets of all rows so far.
-
-    The stored result after the batch of day D is the frequent itemsets of
-    user baskets over every row that arrived on or before D, at support
-    max(5, ceil(N/1000)) for that N. Returns the newest stored result.
+    last, days = _pending(spark, rows, store_dir, until)
+    if not days.isEmpty():
+        new = first_days(rows.join(F.broadcast(days), utc_date("ingest_ts") == days[DAY], "left_semi"))
+        known = stored_pairs(spark, store_dir, last)
+        _write_days(new.join(known, ["user_id", "business_id"], "left_anti"), days.withColumn("threshold", F.lit(None).cast("long")), store_dir, last)
+    return stored_baskets(spark, store_dir)
+
+
+def _compacted(spark: SparkSession, store_dir: str) -> dt.date | None:
+    """The day up to which the newest complete compaction goes."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{store_dir}/compact/through=*/_SUCCESS")
+    found = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(path) or []
+    return max((dt.date.fromisoformat(f.getPath().getParent().getName()[8:]) for f in found), default=None)
+
+
+def stored_pairs(spark: SparkSession, store_dir: str, last: dt.date | None) -> DataFrame:
+    """All pairs of the committed days up to ``last``: those of the last compaction and of the days after it."""
+    log, through = _log(spark, store_dir, "user_id string, business_id string", last), _compacted(spark, store_dir)
+    if through is None or last is None or through > last:
+        return log.select("user_id", "business_id")
+    old = spark.read.parquet(f"{store_dir}/compact/through={through}").select("user_id", "business_id")
+    return old.unionByName(log.where(F.col(DAY) > F.lit(through)).select("user_id", "business_id"))
+
+
+def compact_baskets(spark: SparkSession, store_dir: str) -> None:
+    """Write the pairs of all committed days as one table, so that readers open few files."""
+    last = _commits(spark, store_dir).agg(F.max(DAY)).first()[0]
+    if last is not None and last != _compacted(spark, store_dir):
+        stored_pairs(spark, store_dir, last).write.mode("overwrite").parquet(f"{store_dir}/compact/through={last}")
+
+
+def stored_baskets(spark: SparkSession, store_dir: str) -> DataFrame:
+    """The basket table after the last committed day: ``user_id``, sorted ``items`` and ``n_items``."""
+    pairs = stored_pairs(spark, store_dir, _commits(spark, store_dir).agg(F.max(DAY)).first()[0])
+    items = pairs.groupBy("user_id").agg(F.array_sort(F.collect_set("business_id")).alias("items"))
+    return items.select("user_id", "items", F.size("items").cast("long").alias("n_items"))
+
+
+# ---------------------------------------------------------------- frequent itemsets
+
+def _thresholds(first: DataFrame, days: DataFrame, divisor: int, minimum: int) -> DataFrame:
+    """For each day the support that an itemset needs: it follows the number of baskets so far."""
+    new = first.groupBy("user_id").agg(F.min(DAY).alias(DAY)).groupBy(DAY).agg(F.count(F.lit(1)).alias("n"))
+    # One row for each day of arrival, so the running total is over a small table.
+    so_far = F.sum(F.coalesce("n", F.lit(0))).over(Window.orderBy(DAY).rowsBetween(*SO_FAR))
+    return days.join(new, DAY, "left").select(DAY, F.greatest(F.lit(minimum).cast("long"), ceil_div(so_far, F.lit(divisor))).alias("threshold"))
+
+
+def refresh_itemset_batches(spark: SparkSession, rows: DataFrame, store_dir: str, until: dt.date | None = None,
+                            divisor: int = 1000, minimum: int = 5) -> DataFrame:
+    """Store the frequent itemsets after each day that is not in the store yet, up to ``until``.
+
+    An itemset is frequent after a day if max(``minimum``, N / ``divisor``) of the N baskets so
+    far hold it. One search answers all days: each basket holds an itemset from the day
+    its last item arrived, and an itemset stays in the search if it was frequent on any day;
+    then its subsets were, too. A day adds the new supports of the itemsets that more baskets
+    hold since then. Returns the result after the last day.
     """
-    dated = with_batch_date(rows).select("user_id", "business_id", "batch_date")
-    done = committed_dates(spark, store_dir)
-    for n, group in enumerate(_groups(_pending(dated, done[-1] if done else None), days_per_commit)):
-        if max_commits is not None and n >= max_commits:
-            break
-        so_far = B.basket_pairs(dated.where(F.col("batch_date") <= F.lit(group[-1])),
-                                "user_id", "business_id")
-        n_baskets = so_far.select(B.BASKET).distinct().count()
-        found = M.frequent_itemsets(so_far, support_for(n_baskets, 1000)) if n_baskets else None
-        if found is None:
-            continue
-        found.select(M.ITEMSET, F.col("k").cast("long").alias("k"), M.SUPPORT) \
-            .write.mode("overwrite").parquet(_version(store_dir, group[-1]))
-        done.append(group[-1])
-    if not done:
-        return spark.createDataFrame([], "itemset array<string>, k bigint, support bigint")
-    return spark.read.parquet(_version(store_dir, done[-1]))
+    last, days = _pending(spark, rows, store_dir, until)
+    if days.isEmpty():
+        return stored_itemsets(spark, store_dir)
+    newest = days.agg(F.max(DAY)).first()[0]
+    dated = rows.where(utc_date("ingest_ts") <= F.lit(newest))
+    first = materialize(first_days(dated))
+    every = dated.select(utc_date("ingest_ts").alias(DAY)).distinct()
+    needed = materialize(_thresholds(first, every, divisor, minimum))
+    n_days = needed.count()
+
+    def running(occurrences: DataFrame, columns: list[str]) -> DataFrame:
+        """The support of each itemset after each day on which it rose."""
+        rises = occurrences.groupBy(*columns, "_at").agg(F.count(F.lit(1)).alias("n"))
+        return rises.withColumn(M.SUPPORT, F.sum("n").over(Window.partitionBy(*columns).orderBy("_at").rowsBetween(*SO_FAR)))
+
+    def on_any_day(occurrences: DataFrame, columns: list[str]) -> DataFrame:
+        # Thresholds never fall, so an itemset that is ever frequent is so on a day on which it rose.
+        often = running(occurrences, columns).where(F.col(M.SUPPORT) >= minimum)
+        dated = join_bounded(often, needed.withColumnRenamed(DAY, "_at"), "_at", "inner", n_days)
+        return (dated.groupBy(*columns).agg(F.max(M.SUPPORT).alias(M.SUPPORT), F.max(F.col(M.SUPPORT) >= F.col("threshold")).alias("reached"))
+                .where("reached").drop("reached"))
+
+    pairs = first.select(F.col("user_id").alias(B.BASKET), F.col("business_id").alias(B.ITEM), DAY)
+    found = M.search(pairs, lambda counts, k, codes: counts, order_col=DAY, count=on_any_day)
+    if found.codes is None:
+        log = spark.createDataFrame([], f"{ITEMSETS_DDL}, {DAY} date")
+    else:
+        holders = reduce(DataFrame.unionByName, [h.select(M.ITEMSET, "_at") for h in found.holders])
+        rises = running(holders, [M.ITEMSET]).withColumnRenamed("_at", DAY).join(F.broadcast(days), DAY, "left_semi")
+        log = M.named(rises, found.codes, found.n_codes, [DAY])
+    _write_days(log.select(M.ITEMSET, "k", M.SUPPORT, DAY), needed.join(days, DAY, "left_semi"), store_dir, last)
+    return stored_itemsets(spark, store_dir)
+
+
+def stored_itemsets(spark: SparkSession, store_dir: str, day: dt.date | None = None) -> DataFrame:
+    """The frequent itemsets after ``day``, or after the last committed day: ``itemset``, ``k``, ``support``."""
+    commits = _commits(spark, store_dir)
+    known = commits if day is None else commits.where(F.col(DAY) <= F.lit(day))
+    last = known.orderBy(F.desc(DAY)).first()
+    if last is None:
+        return spark.createDataFrame([], ITEMSETS_DDL)
+    # Supports only rise, so the latest is the largest.
+    held = _log(spark, store_dir, ITEMSETS_DDL, last[DAY]).groupBy(M.ITEMSET, "k").agg(F.max(M.SUPPORT).alias(M.SUPPORT))
+    return held.where(F.col(M.SUPPORT) >= last.threshold)

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import datetime as dt
+import itertools
 import os
+import random
 
 from basketlab.streaming import incremental as inc
 from basketlab.streaming import jobs
@@ -78,13 +80,58 @@ def test_checkin_dedup_and_late_side_output(spark, scratch):
     assert late == {2: 86_400, 4: 200_000}
 
 
-def test_daily_upsert_resumes_and_replay_is_idempotent(spark, scratch):
+def _baskets(table) -> dict[str, list[str]]:
+    return {r.user_id: r["items"] for r in table.collect()}
+
+
+def test_each_day_is_merged_once(spark, scratch):
     rows = _reviews(spark, [r for batch in BATCHES for r in batch])
     store = os.path.join(scratch, "store")
-    first = {r.user_id: r["items"] for r in inc.upsert_basket_batches(spark, rows, store, 1, max_commits=1).collect()}
-    assert first == {"u1": ["b1", "b2"], "u2": ["b1"]}
+    assert _baskets(inc.upsert_basket_batches(spark, rows, store, until=T0.date())) == {"u1": ["b1", "b2"], "u2": ["b1"]}
     assert inc.committed_dates(spark, store) == [dt.date(2020, 1, 1)]
-    final = {r.user_id: r["items"] for r in inc.upsert_basket_batches(spark, rows, store, 1, replay_last=True).collect()}
-    assert final == {"u1": ["b1", "b2"], "u2": ["b1", "b2", "b3"], "u3": ["b1", "b3"]}
-    again = {r.user_id: r["items"] for r in inc.upsert_basket_batches(spark, rows, store, 1, replay_last=True).collect()}
-    assert again == final
+    inc.compact_baskets(spark, store)
+    # Made up: the next run stopped before its commit and left damaged days.
+    damaged = [("u9", "b9", dt.date(2020, 1, day)) for day in (3, 4)]
+    spark.createDataFrame(damaged, "user_id string, business_id string, batch_date date").write.parquet(f"{store}/log/after=2020-01-01")
+    assert _baskets(inc.stored_baskets(spark, store)) == {"u1": ["b1", "b2"], "u2": ["b1"]}
+    for _ in range(2):
+        final = inc.upsert_basket_batches(spark, rows, store)
+        assert _baskets(final) == {"u1": ["b1", "b2"], "u2": ["b1", "b2", "b3"], "u3": ["b1", "b3"]}
+        inc.compact_baskets(spark, store)
+    assert inc.committed_dates(spark, store) == [dt.date(2020, 1, d) for d in (1, 2, 4)]
+    days = {(str(r.batch_date), r.user_id, r.business_id) for r in spark.read.parquet(f"{store}/log").collect()}
+    assert days == {("2020-01-01", "u1", "b1"), ("2020-01-01", "u1", "b2"), ("2020-01-01", "u2", "b1"),
+                    ("2020-01-02", "u2", "b2"), ("2020-01-02", "u3", "b1"), ("2020-01-04", "u3", "b3"), ("2020-01-04", "u2", "b3")}
+
+
+def test_every_day_keeps_its_own_itemsets(spark, scratch):
+    """Each day's result equals a search over the rows so far, also when the support it takes has risen since."""
+    rng = random.Random(3)
+    rows = []
+    for day in range(8):
+        # Early users share a taste that later ones don't have, so itemsets stop being frequent.
+        for user in range(day * 4, day * 4 + rng.randint(2, 6)):
+            for item in range(7):
+                if rng.random() < (0.7 if (item < 3) == (day < 3) else 0.3):
+                    rows.append(_review(len(rows), f"u{user}", f"b{item}", day * 24))
+    table, store = _reviews(spark, rows), os.path.join(scratch, "store")
+    inc.refresh_itemset_batches(spark, table, store, until=dt.date(2020, 1, 4), divisor=4, minimum=2)
+    assert len(inc.committed_dates(spark, store)) == 4
+    inc.refresh_itemset_batches(spark, table, store, divisor=4, minimum=2)
+    lost, before = 0, set()
+    for day in inc.committed_dates(spark, store):
+        baskets: dict[str, set[str]] = {}
+        for row in rows:
+            if row[-1].date() <= day:
+                baskets.setdefault(row[1], set()).add(row[2])
+        support = max(2, -(-len(baskets) // 4))
+        expected = {}
+        for k in range(1, 8):
+            for items in itertools.combinations([f"b{i}" for i in range(7)], k):
+                held = sum(own.issuperset(items) for own in baskets.values())
+                if held >= support:
+                    expected[items] = held
+        found = {tuple(r.itemset): r.support for r in inc.stored_itemsets(spark, store, day).collect()}
+        assert found == expected, day
+        lost, before = lost + len(before - set(found)), set(found)
+    assert lost
