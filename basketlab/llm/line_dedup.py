@@ -24,9 +24,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketlab.llm.words import free_names, hashed_words, mixed
-from basketlab.session import materialize, scratch_path
+from basketlab.session import arrow_batches, materialize, scratch_path
 
 THRESHOLD = 0.8
+BATCH = 1_000  # texts in a task's memory
 BUCKET_BITS = 22
 CROWD = 256  # sets with a prefix word in common from which they are first compared with the earliest
 SENT = 1_000_000  # most set keys, of 8 bytes each, sent to every task
@@ -226,8 +227,9 @@ def deduplicate(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     digest = F.xxhash64(text_col)
     own = docs.select(F.col(id_col).alias("id"), digest.alias("digest"), F.col(text_col).alias("text"))
     own_id, own_digest, lost = free_names(docs.columns, "_id", "_digest", "_gone")
-    gone = (repeated_lines(own.where(F.col("text").isNotNull()), threshold)
-            .groupBy(F.col("at.id").alias(own_id), F.col("at.digest").alias(own_digest))
+    with arrow_batches(docs.sparkSession, BATCH):
+        repeated = repeated_lines(own.where(F.col("text").isNotNull()), threshold)
+    gone = (repeated.groupBy(F.col("at.id").alias(own_id), F.col("at.digest").alias(own_digest))
             .agg(F.collect_set("at.line").alias(lost)))
     found = docs.join(gone, docs[id_col].eqNullSafe(gone[own_id]) & (digest == gone[own_digest]), "left")
     lines = F.split(text_col, "\n")

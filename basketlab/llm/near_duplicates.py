@@ -8,9 +8,10 @@ texts that agree in a band are candidates and are verified on their whole weight
 Groups are the connected components of verified pairs.
 
 Equal texts are one node. In a band that many texts share, each is first compared with
-the most typical one only, which shares bands with the most texts. What this leaves
-unconnected is compared with all others in the band, save for those that the triangle
-inequality rules out: one minus the similarity is a distance.
+the most typical one only, which shares bands with the most texts, and in crowded bands
+then with some others of that one's group. What this leaves unconnected is compared with
+all others in the band, save for those that the triangle inequality rules out: one minus
+the similarity is a distance.
 """
 
 from __future__ import annotations
@@ -26,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
 from basketlab.llm.words import STEP, free_names, hashed_words, mixed
-from basketlab.session import materialize
+from basketlab.session import arrow_batches, materialize
 
 WORDS = 5
 THRESHOLD = 0.8
@@ -34,6 +35,8 @@ BANDS, ROWS = 12, 4
 COMMON = 0.01  # share of documents from which a run of words counts as common
 BUCKET_BITS = 18
 SENT = 1_000_000  # most keys of fixed size sent to every task
+BATCH = 1_000  # texts, or pairs of them, in a task's memory
+CROWD, PIVOTS = 64, 8  # texts that make a band crowded, and how many of them others are compared with first
 APART = 14  # most of 48 sample bits in which candidates differ; at a similarity of 0.8 about 5 do
 
 
@@ -138,7 +141,8 @@ def _samples(texts: list[str], rarity: Rarity) -> np.ndarray:
     for first, owner, shingles in _shingles(texts):
         owner, shingles, counts = _distinct(owner, shingles)
         weights = counts * rarity(shingles)
-        logs = np.log(weights)
+        heavy = np.flatnonzero(weights != 1)
+        logs = np.log(weights[heavy])
         starts = np.flatnonzero(np.append(True, owner[1:] != owner[:-1]))
         rows = first + owner[starts]
         bits = np.zeros(len(rows), np.uint64)
@@ -148,8 +152,9 @@ def _samples(texts: list[str], rarity: Rarity) -> np.ndarray:
                 draw = mixed(shingles + np.uint64((band * ROWS + row + 1) * int(STEP) % 2**64))
                 r = gamma[(draw & low).astype(np.int64)]
                 shift = (draw >> np.uint64(32)) / 2.0 ** 32
-                step = np.floor(logs / r + shift)
-                value = log_gamma[(draw >> np.uint64(16) & low).astype(np.int64)] - r * (step - shift + 1)
+                # Steps by which weights are rounded down; a weight of one needs none.
+                shift[heavy] -= np.floor(logs / r[heavy] + shift[heavy])
+                value = log_gamma[(draw >> np.uint64(16) & low).astype(np.int64)] - r * (1 - shift)
                 # The least value stands for the sampled shingle and its step.
                 sample = np.minimum.reduceat(value, starts).view(np.uint64)
                 joined = mixed(joined * STEP + sample)
@@ -236,6 +241,16 @@ def components(links: DataFrame) -> DataFrame:
             return groups
 
 
+def _placed(members: DataFrame, groups: DataFrame, compared: DataFrame) -> DataFrame:
+    """Add to the ``members`` of bands their ``group``, the centre's group ``main`` and how ``far`` they are from it."""
+    known = members.join(groups, "node", "left").withColumn("group", F.coalesce("group", "node"))
+    main = known.where(F.col("node") == F.col("centre")).select("key", F.col("group").alias("main"))
+    far = compared.select(F.col("a").alias("node"), F.col("b").alias("centre"), (1 - F.col("similarity")).alias("far"))
+    far = far.unionByName(far.select(F.col("centre").alias("node"), F.col("node").alias("centre"), "far"))
+    return known.join(main, "key").join(far, ["node", "centre"], "left").select(
+        "key", "node", "bits", "n", "centre", "group", "main", "far")
+
+
 def _grouped(docs: DataFrame, id_col: str, text_col: str, threshold: float) -> DataFrame:
     """For each row its ``id``, the ``node`` of its text and the ``group`` of that node."""
     texts = docs.select(F.col(id_col).alias("id"), F.coalesce(text_col, F.lit("")).alias("text"))
@@ -254,19 +269,24 @@ def _grouped(docs: DataFrame, id_col: str, text_col: str, threshold: float) -> D
     centres = (members.join(typical, "node").groupBy("key")
                .agg(F.max(F.struct("typical", "node", "bits")).alias("centre"))
                .select("key", F.col("centre.node").alias("centre"), F.col("centre.bits").alias("centre_bits")))
-    members = materialize(members.join(centres, "key").drop("n"))
+    members = materialize(members.join(centres, "key"))
     compared = _compared(texts, members.where((F.col("node") != F.col("centre")) & _alike("bits", "centre_bits"))
                          .select(F.col("node").alias("a"), F.col("centre").alias("b")), rarity)
     similar = F.col("similarity") >= threshold - 1e-6
     links = compared.where(similar).select("a", "b")
     groups = components(links)
 
-    known = members.join(groups, "node", "left").withColumn("group", F.coalesce("group", "node"))
-    main = known.where(F.col("node") == F.col("centre")).select("key", F.col("group").alias("main"))
-    far = compared.select(F.col("a").alias("node"), F.col("b").alias("centre"), (1 - F.col("similarity")).alias("far"))
-    far = far.unionByName(far.select(F.col("centre").alias("node"), F.col("node").alias("centre"), "far"))
-    known = materialize(known.join(main, "key").join(far, ["node", "centre"], "left")
-                        .select("key", "node", "bits", "centre", "group", "main", "far"))
+    known = materialize(_placed(members, groups, compared))
+    apart = known.where(F.col("group") != F.col("main"))
+    crowded = known.where((F.col("n") >= CROWD) & (F.col("group") == F.col("main")) & (F.col("node") != F.col("centre")))
+    pivots = (crowded.groupBy("key", F.pmod(F.hash("node"), F.lit(PIVOTS)).alias("number"))
+              .agg(F.min(F.struct("node", "bits")).alias("pivot")).select("key", F.col("pivot.node").alias("b"), F.col("pivot.bits").alias("bits_b")))
+    first = apart.join(pivots, "key").where(_alike("bits", "bits_b")).select(F.col("node").alias("a"), "b")
+    if not first.isEmpty():
+        links = materialize(links.unionByName(_compared(texts, first, rarity).where(similar).select("a", "b")))
+        groups = components(links)
+        known = materialize(_placed(members, groups, compared))
+
     apart = known.where(F.col("group") != F.col("main")).select(
         "key", F.col("node").alias("a"), F.col("bits").alias("bits_a"), F.col("group").alias("group_a"), F.col("far").alias("far_a"))
     near = F.coalesce(F.abs(F.col("far_a") - F.col("far")) <= 1 - threshold + 1e-4, F.lit(True))
@@ -288,7 +308,8 @@ def group_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
     One row is returned for each row, repeated ones included. Ids may be null; a group
     of only such ids has a null ``group_id``.
     """
-    ids = _grouped(docs, id_col, text_col, threshold)
+    with arrow_batches(docs.sparkSession, BATCH):
+        ids = _grouped(docs, id_col, text_col, threshold)
     least = ids.groupBy("group").agg(F.min("id").alias("group_id"))
     return ids.join(least, "group").select(F.col("id").alias(id_col), "group_id")
 
@@ -300,8 +321,9 @@ def keep_one(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     Ids may be repeated, also by unrelated texts, or null; null ids come last. Of rows
     equal in id and text any one is kept.
     """
-    rows = (_grouped(docs, id_col, text_col, threshold).groupBy("group", "id", "node")
-            .agg(F.count(F.lit(1)).alias("n")))
+    with arrow_batches(docs.sparkSession, BATCH):
+        ids = _grouped(docs, id_col, text_col, threshold)
+    rows = ids.groupBy("group", "id", "node").agg(F.count(F.lit(1)).alias("n"))
     first = rows.groupBy("group").agg(F.min(F.struct(F.col("id").isNull().alias("none"), "id", "node")).alias("first"))
     own_id, own_node, stays, own_text = free_names(docs.columns, "_id", "_node", "_stays", "_text")
     rows = rows.join(first, "group").select(
