@@ -56,6 +56,16 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+@contextmanager
+def _setting(spark: SparkSession, name: str, value) -> Iterator[None]:
+    before = spark.conf.get(name, None)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.unset(name) if before is None else spark.conf.set(name, before)
+
+
 @contextmanager
 def arrow_batches(spark: SparkSession, rows: int) -> Iterator[None]:
     """Send Python workers at most ``rows`` rows at a time in all that runs inside.
@@ -64,12 +74,20 @@ def arrow_batches(spark: SparkSession, rows: int) -> Iterator[None]:
     much memory. Results that are only planned inside keep the session's setting.
     """
     name = "spark.sql.execution.arrow.maxRecordsPerBatch"
-    before = spark.conf.get(name)
-    spark.conf.set(name, min(rows, int(before)) if int(before) > 0 else rows)
-    try:
+    before = int(spark.conf.get(name))
+    with _setting(spark, name, min(rows, before) if before > 0 else rows):
+        yield
+
+
+@contextmanager
+def shuffles_freed(spark: SparkSession) -> Iterator[None]:
+    """Delete the shuffle files of each step inside as soon as that step has ended.
+
+    Otherwise they stay on the executors' disks until the driver happens to collect
+    its garbage, so a job of many steps holds the files of all of them.
+    """
+    with _setting(spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true"):
         yield
-    finally:
-        spark.conf.set(name, before)
 
 
 def bucketed(df: DataFrame, keys: list[str], name: str, buckets: int) -> tuple[DataFrame, str]:
