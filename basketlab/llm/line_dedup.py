@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketlab.llm.words import free_names, hashed_words, mixed
-from basketlab.session import arrow_batches, materialize, scratch_path
+from basketlab.session import arrow_batches, materialize, scratch_path, shuffles_freed
 
 THRESHOLD = 0.8
 BATCH = 1_000  # texts in a task's memory
@@ -207,7 +207,7 @@ def repeated_lines(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     lines = _lines(docs, threshold)
     firsts = lines.groupBy("set", "parities").agg(F.min("at").alias("first"))
     settled = _settled(docs, lines, threshold)
-    pairs = _similar(docs, lines, settled, threshold).unionByName(settled)
+    pairs = materialize(_similar(docs, lines, settled, threshold)).unionByName(settled)
     links = pairs.unionByName(pairs.select(F.col("one").alias("other"), F.col("other").alias("one")))
     before = (links.join(firsts.select(F.col("set").alias("other"), "first"), "other")
               .groupBy(F.col("one").alias("set")).agg(F.min("first").alias("before")))
@@ -227,7 +227,7 @@ def deduplicate(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     digest = F.xxhash64(text_col)
     own = docs.select(F.col(id_col).alias("id"), digest.alias("digest"), F.col(text_col).alias("text"))
     own_id, own_digest, lost = free_names(docs.columns, "_id", "_digest", "_gone")
-    with arrow_batches(docs.sparkSession, BATCH):
+    with arrow_batches(docs.sparkSession, BATCH), shuffles_freed(docs.sparkSession):
         repeated = repeated_lines(own.where(F.col("text").isNotNull()), threshold)
     gone = (repeated.groupBy(F.col("at.id").alias(own_id), F.col("at.digest").alias(own_digest))
             .agg(F.collect_set("at.line").alias(lost)))

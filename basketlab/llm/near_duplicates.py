@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
 from basketlab.llm.words import STEP, free_names, hashed_words, mixed
-from basketlab.session import arrow_batches, materialize
+from basketlab.session import arrow_batches, materialize, shuffles_freed
 
 WORDS = 5
 THRESHOLD = 0.8
@@ -308,7 +308,7 @@ def group_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
     One row is returned for each row, repeated ones included. Ids may be null; a group
     of only such ids has a null ``group_id``.
     """
-    with arrow_batches(docs.sparkSession, BATCH):
+    with arrow_batches(docs.sparkSession, BATCH), shuffles_freed(docs.sparkSession):
         ids = _grouped(docs, id_col, text_col, threshold)
     least = ids.groupBy("group").agg(F.min("id").alias("group_id"))
     return ids.join(least, "group").select(F.col("id").alias(id_col), "group_id")
@@ -321,7 +321,7 @@ def keep_one(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     Ids may be repeated, also by unrelated texts, or null; null ids come last. Of rows
     equal in id and text any one is kept.
     """
-    with arrow_batches(docs.sparkSession, BATCH):
+    with arrow_batches(docs.sparkSession, BATCH), shuffles_freed(docs.sparkSession):
         ids = _grouped(docs, id_col, text_col, threshold)
     rows = ids.groupBy("group", "id", "node").agg(F.count(F.lit(1)).alias("n"))
     first = rows.groupBy("group").agg(F.min(F.struct(F.col("id").isNull().alias("none"), "id", "node")).alias("first"))
