@@ -186,7 +186,6 @@ def _similar(docs: DataFrame, lines: DataFrame, settled: DataFrame, threshold: f
     # The size and the word's place share one number, which keeps the rows of the join short.
     prefixes = (sets.select("set", "parities", "size", "open", F.posexplode("prefix").alias("place", "word"))
                 .select("word", "set", "parities", "open", (F.col("size") * F.lit(1 << 32) + F.col("place")).alias("fit")))
-    x, y = prefixes.where("open").alias("x"), prefixes.alias("y")
 
     def size(side: str) -> Column:
         return F.shiftright(F.col(f"{side}.fit"), 32)
@@ -194,11 +193,18 @@ def _similar(docs: DataFrame, lines: DataFrame, settled: DataFrame, threshold: f
     def left(side: str) -> Column:
         return size(side) - F.col(f"{side}.fit").bitwiseAND(F.lit((1 << 32) - 1))
 
-    close, overlap = _may_match(size("x"), size("y"), F.col("x.parities").bitwiseXOR(F.col("y.parities")), threshold)
-    once = (F.col("x.set") < F.col("y.set")) | ~F.col("y.open")
-    pairs = materialize(x.join(y, F.col("x.word") == F.col("y.word"))
-                        .where(once & close & (F.least(left("x"), left("y")) >= overlap))
-                        .select(F.col("x.set").alias("one"), F.col("y.set").alias("other")).distinct())
+    def matched(x: DataFrame, y: DataFrame) -> DataFrame:
+        close, overlap = _may_match(size("x"), size("y"), F.col("x.parities").bitwiseXOR(F.col("y.parities")), threshold)
+        return (x.alias("x").join(y.alias("y"), F.col("x.word") == F.col("y.word"))
+                .where(close & (F.least(left("x"), left("y")) >= overlap) & (F.col("x.set") != F.col("y.set")))
+                .select(F.col("x.set").alias("one"), F.col("y.set").alias("other")))
+
+    # Both sides of the first join are the same rows, which Spark then shuffles once for both joins.
+    still = prefixes.where("open").drop("open")
+    pairs = matched(still, still).where(F.col("one") < F.col("other"))
+    if not settled.isEmpty():
+        pairs = pairs.unionByName(matched(still, prefixes.where(~F.col("open")).drop("open")))
+    pairs = materialize(pairs.distinct())
     return _verified(docs, pairs, threshold)
 
 
