@@ -16,6 +16,7 @@ thus cost a comparison for each member, not for each pair.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -30,6 +31,7 @@ THRESHOLD = 0.8
 BATCH = 1_000  # texts in a task's memory
 BUCKET_BITS = 22
 CROWD = 256  # sets with a prefix word in common from which they are first compared with the earliest
+TURNS = 4  # parts of the words whose prefixes are joined one after the other, so that disks hold one part at a time
 SENT = 1_000_000  # most set keys, of 8 bytes each, sent to every task
 
 
@@ -183,6 +185,7 @@ def _similar(docs: DataFrame, lines: DataFrame, settled: DataFrame, threshold: f
     if not settled.isEmpty():
         done = settled.select(F.col("one").alias("set"), F.lit(False).alias("left")).distinct()
         sets = sets.join(done, "set", "left").withColumn("open", F.col("left").isNull())
+    sets = materialize(sets.select("set", "parities", "size", "open", "prefix"))
     # The size and the word's place share one number, which keeps the rows of the join short.
     prefixes = (sets.select("set", "parities", "size", "open", F.posexplode("prefix").alias("place", "word"))
                 .select("word", "set", "parities", "open", (F.col("size") * F.lit(1 << 32) + F.col("place")).alias("fit")))
@@ -193,18 +196,16 @@ def _similar(docs: DataFrame, lines: DataFrame, settled: DataFrame, threshold: f
     def left(side: str) -> Column:
         return size(side) - F.col(f"{side}.fit").bitwiseAND(F.lit((1 << 32) - 1))
 
-    def matched(x: DataFrame, y: DataFrame) -> DataFrame:
-        close, overlap = _may_match(size("x"), size("y"), F.col("x.parities").bitwiseXOR(F.col("y.parities")), threshold)
-        return (x.alias("x").join(y.alias("y"), F.col("x.word") == F.col("y.word"))
-                .where(close & (F.least(left("x"), left("y")) >= overlap) & (F.col("x.set") != F.col("y.set")))
-                .select(F.col("x.set").alias("one"), F.col("y.set").alias("other")))
+    close, overlap = _may_match(size("x"), size("y"), F.col("x.parities").bitwiseXOR(F.col("y.parities")), threshold)
+    once = (F.col("x.set") < F.col("y.set")) | ~F.col("y.open")
 
-    # Both sides of the first join are the same rows, which Spark then shuffles once for both joins.
-    still = prefixes.where("open").drop("open")
-    pairs = matched(still, still).where(F.col("one") < F.col("other"))
-    if not settled.isEmpty():
-        pairs = pairs.unionByName(matched(still, prefixes.where(~F.col("open")).drop("open")))
-    pairs = materialize(pairs.distinct())
+    def sharing(turn: int) -> DataFrame:
+        own = prefixes.where(F.pmod("word", F.lit(TURNS)) == turn)
+        return materialize(own.where("open").alias("x").join(own.alias("y"), F.col("x.word") == F.col("y.word"))
+                           .where(once & close & (F.least(left("x"), left("y")) >= overlap))
+                           .select(F.col("x.set").alias("one"), F.col("y.set").alias("other")).distinct())
+
+    pairs = materialize(reduce(DataFrame.unionByName, map(sharing, range(TURNS))).distinct())
     return _verified(docs, pairs, threshold)
 
 
