@@ -19,6 +19,8 @@ from pyspark.sql import types as T
 from basketlab.functions.itemsets import render_itemset
 from basketlab.operators.mining import ITEMSET
 from basketlab.operators.ordering import number_rows
+from basketlab.sources.pair_lines import read_lines
+from basketlab.sources.published import current_folder, publish
 
 CANDIDATES_HEADING = "Candidates:"
 FREQUENT_HEADING = "Frequent Itemsets:"
@@ -73,17 +75,12 @@ def report_lines(spark: SparkSession, candidates: DataFrame, frequent: DataFrame
     return rows.select(F.row_number().over(order).cast("long").alias("line_no"), "line")
 
 
-def write_report(lines: DataFrame, path: str) -> None:
-    """Write the report as one text file under ``path``, replacing earlier output."""
-    (lines.repartition(1).sortWithinPartitions("line_no").select("line")
-     .write.mode("overwrite").option("lineSep", "\n").text(path))
+def write_report(lines: DataFrame, path: str) -> str:
+    """Publish the report below ``path`` as one text file; returns the folder that holds it."""
+    ordered = lines.repartition(1).sortWithinPartitions("line_no").select("line")
+    return publish(ordered, path, "text", lineSep="\n")
 
 
 def read_report(spark: SparkSession, path: str) -> DataFrame:
-    """Read a written report back as ``(line_no, line)``."""
-    whole = spark.read.text(path, wholetext=True)
-    lines = F.split(F.col("value"), "\n", -1)
-    # Every line ends in a newline, so the last split element is empty.
-    trimmed = F.slice(lines, 1, F.size(lines) - 1)
-    return whole.select(F.posexplode(trimmed).alias("_pos", "line")) \
-        .select((F.col("_pos") + 1).cast("long").alias("line_no"), "line")
+    """Read the current report below ``path`` back as ``(line_no, line)``."""
+    return read_lines(spark, current_folder(spark, path)).select("line_no", F.col("value").alias("line"))

@@ -5,7 +5,11 @@ nested loop. Instead each itemset is anchored on its rarest item: an equi-join
 on that item yields the baskets that could hold the itemset (as few as its
 least frequent item allows), and the remaining items are checked with an
 equi-join on ``(basket_id, item)``. That key is unique among distinct pairs,
-so the check cannot skew however large a basket is.
+so the check cannot skew however large a basket is. The baskets of an anchor that
+very many hold are dealt to several join keys.
+
+For itemsets of popular items there is also a count by bitmaps: one bit for each
+basket and item, which are combined without naming a basket.
 """
 
 from __future__ import annotations
@@ -15,6 +19,28 @@ from pyspark.sql import functions as F
 
 from basketlab.operators.baskets import BASKET, ITEM
 from basketlab.operators.mining import ITEMSET, SUPPORT
+from basketlab.operators.ordering import rank_keys
+from basketlab.session import join_bounded, materialize
+
+ANCHOR_ROWS = 1_000_000  # baskets of an anchor item that share a join key
+
+
+def _with_baskets(anchors: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Each itemset with every basket that holds its ``_anchor``, an item that ``_n`` baskets hold.
+
+    An anchor of more than ``ANCHOR_ROWS`` baskets is cut into parts by a hash of the
+    basket. Its itemsets go to every part, its baskets to one each.
+    """
+    held = pairs.select(F.col(ITEM).alias("_anchor"), BASKET)
+    parts = F.ceil(F.col("_n") / ANCHOR_ROWS).cast("int")
+    hot = materialize(anchors.where(F.col("_n") > ANCHOR_ROWS).select("_anchor", parts.alias("_parts")).distinct())
+    n_hot = hot.count()
+    if n_hot == 0:
+        return anchors.join(held, "_anchor").drop("_n")
+    part = F.pmod(F.xxhash64(BASKET), F.coalesce("_parts", F.lit(1))).cast("int")
+    held = join_bounded(held, hot, "_anchor", "left", n_hot).select("_anchor", BASKET, part.alias("_part"))
+    spread = anchors.withColumn("_part", F.explode(F.sequence(F.lit(0), F.greatest(parts, F.lit(1)) - 1)))
+    return spread.join(held, ["_anchor", "_part"]).drop("_part", "_n")
 
 
 def containment_join(pairs: DataFrame, itemsets: DataFrame) -> DataFrame:
@@ -30,9 +56,9 @@ def containment_join(pairs: DataFrame, itemsets: DataFrame) -> DataFrame:
     # the itemset correctly matches nothing.
     ranked = probe_items.join(item_support, ITEM, "left") \
         .select(ITEMSET, ITEM, F.coalesce(F.col("_n"), F.lit(0)).alias("_n"))
-    anchors = ranked.groupBy(ITEMSET).agg(
-        F.min(F.struct("_n", ITEM)).getField(ITEM).alias("_anchor"))
-    candidates = anchors.join(pairs.select(F.col(ITEM).alias("_anchor"), BASKET), "_anchor")
+    anchors = ranked.groupBy(ITEMSET).agg(F.min(F.struct("_n", ITEM)).alias("_rarest")) \
+        .select(ITEMSET, F.col(f"_rarest.{ITEM}").alias("_anchor"), "_rarest._n")
+    candidates = _with_baskets(anchors, pairs)
     others = candidates.select(ITEMSET, BASKET,
                                F.explode(F.array_remove(ITEMSET, F.col("_anchor"))).alias(ITEM))
     found = (others.join(pairs.select(BASKET, ITEM), [BASKET, ITEM], "left_semi")
@@ -59,6 +85,34 @@ def count_support(pairs: DataFrame, itemsets: DataFrame, cap: int | None = None)
     return out
 
 
+def basket_bitmaps(pairs: DataFrame) -> DataFrame:
+    """``(item, block, baskets)``: which baskets hold an item, a bit for each, in blocks of 32,768 baskets.
+
+    Baskets are numbered in the order of their keys. Blocks without a basket that holds
+    the item are left out.
+    """
+    numbered = pairs.join(rank_keys(pairs, BASKET, name="_number"), BASKET)
+    return (numbered.groupBy(ITEM, F.bitmap_bucket_number("_number").alias("block"))
+            .agg(F.bitmap_construct_agg(F.bitmap_bit_position("_number")).alias("baskets")))
+
+
+def count_support_by_bitmaps(bitmaps: DataFrame, itemsets: DataFrame) -> DataFrame:
+    """Support of each given itemset, as ``count_support`` returns it, from ``basket_bitmaps``.
+
+    Sends 4 KB for each item of an itemset and block of baskets, however many of
+    them hold the item, where ``count_support`` sends a row for each basket that holds
+    the rarest. So it suits itemsets of popular items, and bitmaps that are stored and
+    asked again.
+    """
+    probes = itemsets.select(ITEMSET).distinct()
+    common = (probes.select(ITEMSET, F.explode(ITEMSET).alias(ITEM)).join(bitmaps, ITEM)
+              .groupBy(ITEMSET, "block").agg(F.bitmap_and_agg("baskets").alias("baskets"), F.count(F.lit(1)).alias("_n"))
+              .where(F.col("_n") == F.size(ITEMSET)))
+    counts = common.groupBy(ITEMSET).agg(F.sum(F.bitmap_count("baskets")).alias("_n"))
+    return probes.join(counts, ITEMSET, "left").select(
+        ITEMSET, F.size(ITEMSET).cast("long").alias("k"), F.coalesce("_n", F.lit(0)).cast("long").alias(SUPPORT))
+
+
 def array_k_subsets(df: DataFrame, array_col: str, k: int, name: str = ITEMSET) -> DataFrame:
     """Every k-element subset of each row's array, as a new column ``name``.
 

@@ -5,7 +5,8 @@
 * distinct reviewers per business, exact for small businesses;
 * heavy-hitter businesses from mergeable Misra-Gries summaries, one per
   partition, each holding a bounded number of counters;
-* frequent itemsets estimated from a uniform random sample of baskets.
+* frequent itemsets estimated from a uniform random sample of baskets, or found
+  in one and counted exactly.
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ from pyspark.sql import functions as F
 from basketlab.functions.itemsets import support_for
 from basketlab.operators import baskets as B
 from basketlab.operators import mining as M
+from basketlab.operators.sampling import frequent_itemsets_by_sample
 from basketlab.plans.reviews import reviews, user_basket_pairs
 from basketlab.session import join_bounded, materialize
 
@@ -145,3 +147,13 @@ def sampled_frequent_itemsets(spark: SparkSession, tables_dir: str) -> DataFrame
     found = M.frequent_itemsets(sample, threshold)
     return found.select(M.ITEMSET, F.col("k").cast("long").alias("k"),
                         F.round(F.col(M.SUPPORT) / F.lit(f)).cast("long").alias("est_support"))
+
+
+def frequent_itemsets_from_sample(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Frequent itemsets of user baskets with exact supports, found in a sample and proven by one full count.
+
+    The sample is as large as that of ``sampled_frequent_itemsets``.
+    """
+    pairs = materialize(user_basket_pairs(spark, tables_dir))
+    s = support_for(pairs.select(B.BASKET).distinct().count(), 1000)
+    return frequent_itemsets_by_sample(pairs, s, min(1.0, SAMPLE_EVENTS / s))

@@ -69,9 +69,9 @@ def test_golden_report_case2(spark, scratch):
     assert candidates.count() == 1139
     assert frequent.count() == 80
     path = os.path.join(scratch, "report")
-    R.write_report(R.report_lines(spark, candidates, frequent), path)
-    [part] = [f for f in os.listdir(path) if f.startswith("part-")]
-    with open(os.path.join(path, part), "rb") as fh:
+    folder = R.write_report(R.report_lines(spark, candidates, frequent), path)
+    [part] = [f for f in os.listdir(folder) if f.startswith("part-")]
+    with open(os.path.join(folder, part), "rb") as fh:
         body = fh.read()
     assert len(body) == 32014
     assert hashlib.sha256(body).hexdigest() == GOLDEN_REPORT_SHA256

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import itertools
+import random
+
 from pyspark.sql import functions as F
 
 from basketlab.operators import baskets as B
@@ -38,6 +41,54 @@ def test_containment_join_plans_no_nested_loop(spark):
     assert "NestedLoop" not in plan and "CartesianProduct" not in plan
 
 
+def _random_baskets(seed, n=300):
+    """Baskets of which nearly all hold item a, some many items, and a few none of the frequent ones."""
+    rng = random.Random(seed)
+    return {f"b{i}": [x for x, p in zip("abcdefgh", (0.95, 0.6, 0.5, 0.4, 0.3, 0.1, 0.05, 0.01)) if rng.random() < p] or ["z"]
+            for i in range(n)}
+
+
+def _probes():
+    return [list(c) for k in (1, 2, 3) for c in itertools.combinations("abcdefghy", k)]
+
+
+def _expected(baskets, probes):
+    return {tuple(p): sum(set(p) <= set(b) for b in baskets.values()) for p in probes}
+
+
+def test_bitmaps_count_the_same_support(spark):
+    baskets = _random_baskets(1)
+    bitmaps = S.basket_bitmaps(_pairs(spark, baskets))
+    got = S.count_support_by_bitmaps(bitmaps, _itemsets(spark, _probes()))
+    assert {tuple(r.itemset): r.support for r in got.collect()} == _expected(baskets, _probes())
+    assert got.columns == S.count_support(_pairs(spark, baskets), _itemsets(spark, _probes())).columns
+
+
+def test_bitmaps_span_several_blocks(spark):
+    pairs = spark.range(100_000).select(F.col("id").alias("basket_id"), F.explode(F.when(F.col("id") % 3 == 0, F.array(F.lit("x"), F.lit("y")))
+                                        .otherwise(F.array(F.lit("x")))).alias("item"))
+    got = S.count_support_by_bitmaps(S.basket_bitmaps(pairs), _itemsets(spark, [["x"], ["x", "y"], ["w", "x"]]))
+    assert {tuple(r.itemset): r.support for r in got.collect()} == {("x",): 100_000, ("x", "y"): 33_334, ("w", "x"): 0}
+
+
+def test_popular_anchors_are_dealt_to_several_tasks(spark, monkeypatch):
+    baskets, probes = _random_baskets(2), _probes()
+    monkeypatch.setattr(S, "ANCHOR_ROWS", 40)
+    pairs = _pairs(spark, baskets)
+    got = {tuple(r.itemset): r.support for r in S.count_support(pairs, _itemsets(spark, probes)).collect()}
+    assert got == _expected(baskets, probes)
+    before = {k: spark.conf.get(k) for k in ("spark.sql.adaptive.enabled", "spark.sql.autoBroadcastJoinThreshold")}
+    try:
+        spark.conf.set("spark.sql.adaptive.enabled", "false")
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        anchors = spark.createDataFrame([(["a"], "a", sum("a" in b for b in baskets.values()))], "itemset array<string>, _anchor string, _n long")
+        tasks = S._with_baskets(anchors, pairs).groupBy(F.spark_partition_id()).count().count()
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    assert tasks > 1
+
+
 def test_array_k_subsets(spark):
     df = spark.createDataFrame([(["1", "2", "3", "4"],), (["x"],)], "items array<string>")
     got = sorted(tuple(r.itemset) for r in S.array_k_subsets(df, "items", 2).collect())
