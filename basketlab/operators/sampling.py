@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from basketlab.operators.baskets import BASKET, ITEM
 from basketlab.operators.mining import ITEMSET, SUPPORT, frequent_itemsets
-from basketlab.operators.support import count_support
+from basketlab.operators.support import basket_bitmaps, count_support_by_bitmaps
 from basketlab.session import materialize
 
 GRAIN = 1 << 20  # steps in which a share of the baskets can be chosen
@@ -30,13 +30,17 @@ def sample_baskets(pairs: DataFrame, share: float) -> DataFrame:
 def negative_border(found: DataFrame) -> DataFrame:
     """Itemsets of three or more items that ``found`` lacks although it has all their subsets."""
     sets = found.select(ITEMSET)
-    steps = sets.where(F.size(ITEMSET) == 2).select(F.get(ITEMSET, F.lit(0)).alias("last"), F.get(ITEMSET, F.lit(1)).alias("next"))
-    grown = (sets.where(F.size(ITEMSET) >= 2).withColumn("last", F.element_at(ITEMSET, -1)).join(steps, "last")
-             .select(F.array_append(ITEMSET, F.col("next")).alias(ITEMSET)).join(sets, ITEMSET, "left_anti"))
-    rests = (grown.select(ITEMSET, F.explode(ITEMSET).alias(ITEM))
+    # Without its last item, or without the one before it, such an itemset is known: both differ in their last item.
+    split = (sets.where(F.size(ITEMSET) >= 2)
+             .select(F.slice(ITEMSET, F.lit(1), F.size(ITEMSET) - 1).alias("start"), F.element_at(ITEMSET, -1).alias("last")))
+    grown = (split.join(split.withColumnRenamed("last", "next"), "start").where(F.col("last") < F.col("next"))
+             .select(F.array_append(F.array_append("start", F.col("last")), F.col("next")).alias(ITEMSET))
+             .join(sets, ITEMSET, "left_anti"))
+    others = F.size(ITEMSET) - 2
+    rests = (grown.select(ITEMSET, F.explode(F.slice(ITEMSET, F.lit(1), others)).alias(ITEM))
              .select(ITEMSET, F.array_remove(ITEMSET, F.col(ITEM)).alias("rest")))
     return (rests.join(sets.withColumnRenamed(ITEMSET, "rest"), "rest", "left_semi")
-            .groupBy(ITEMSET).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") == F.size(ITEMSET)).select(ITEMSET))
+            .groupBy(ITEMSET).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") == others).select(ITEMSET))
 
 
 def frequent_itemsets_by_sample(pairs: DataFrame, support: int, share: float) -> DataFrame:
@@ -58,7 +62,9 @@ def frequent_itemsets_by_sample(pairs: DataFrame, support: int, share: float) ->
         border = negative_border(likely).withColumn("likely", F.lit(False))
         larger = likely.where(F.size(ITEMSET) > 2).select(ITEMSET, F.lit(True).alias("likely")).unionByName(border)
         larger = materialize(larger)
-        counted = materialize(count_support(pairs, larger).where(F.col(SUPPORT) >= support).join(larger, ITEMSET))
+        singles = small.where(F.size(ITEMSET) == 1).select(F.element_at(ITEMSET, 1).alias(ITEM))
+        bitmaps = materialize(basket_bitmaps(pairs.join(singles, ITEM, "left_semi")))
+        counted = materialize(count_support_by_bitmaps(bitmaps, larger).where(F.col(SUPPORT) >= support).join(larger, ITEMSET))
         if counted.where(~F.col("likely")).isEmpty():
             return small.unionByName(counted.select(small.columns))
     return frequent_itemsets(pairs, support)

@@ -8,12 +8,14 @@ equi-join on ``(basket_id, item)``. That key is unique among distinct pairs,
 so the check cannot skew however large a basket is. The baskets of an anchor that
 very many hold are dealt to several join keys.
 
-For itemsets of popular items there is also a count by bitmaps: one bit for each
+For many itemsets at once there is also a count by bitmaps: one bit for each
 basket and item, which are combined without naming a basket.
 """
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,6 +25,8 @@ from basketlab.operators.ordering import rank_keys
 from basketlab.session import join_bounded, materialize
 
 ANCHOR_ROWS = 1_000_000  # baskets of an anchor item that share a join key
+BLOCK_BYTES = 4096  # of a bitmap: a bit for each of 32,768 baskets
+PART_ITEMSETS = 16_384  # itemsets that one task counts in a block of baskets
 
 
 def _with_baskets(anchors: DataFrame, pairs: DataFrame) -> DataFrame:
@@ -96,20 +100,43 @@ def basket_bitmaps(pairs: DataFrame) -> DataFrame:
             .agg(F.bitmap_construct_agg(F.bitmap_bit_position("_number")).alias("baskets")))
 
 
+def _count_common(itemsets: pd.DataFrame, bitmaps: pd.DataFrame) -> pd.DataFrame:
+    """In how many baskets of one block each itemset occurs; those in none are left out."""
+    rows = {item: i for i, item in enumerate(bitmaps[ITEM])}
+    # The last row stands for items that no basket of the block holds.
+    bits = np.frombuffer(b"".join([*bitmaps["baskets"], bytes(BLOCK_BYTES)]), np.uint64).reshape(-1, BLOCK_BYTES // 8)
+    sizes = itemsets[ITEMSET].map(len)
+    found = []
+    for size, same in itemsets.groupby(sizes):
+        places = np.array([[rows.get(item, len(rows)) for item in itemset] for itemset in same[ITEMSET]])
+        for at in range(0, len(places), 1024):
+            some = places[at:at + 1024]
+            common = bits[some[:, 0]]
+            for i in range(1, size):
+                common &= bits[some[:, i]]
+            found.append(pd.DataFrame({"_set": same["_set"].iloc[at:at + 1024], "_n": np.bitwise_count(common).sum(axis=1, dtype=np.int64)}))
+    counts = pd.concat(found) if found else pd.DataFrame({"_set": [], "_n": []}, dtype="int64")
+    return counts[counts["_n"] > 0]
+
+
 def count_support_by_bitmaps(bitmaps: DataFrame, itemsets: DataFrame) -> DataFrame:
     """Support of each given itemset, as ``count_support`` returns it, from ``basket_bitmaps``.
 
-    Sends 4 KB for each item of an itemset and block of baskets, however many of
-    them hold the item, where ``count_support`` sends a row for each basket that holds
-    the rarest. So it suits itemsets of popular items, and bitmaps that are stored and
-    asked again.
+    The itemsets are dealt into parts. A part meets a block of baskets in one task, which
+    gets the bitmap of each item once, however many itemsets and baskets hold it;
+    ``count_support`` sends a row for each basket that holds the rarest item of an itemset.
+    So it suits many itemsets at once, and bitmaps that are stored and asked again.
     """
-    probes = itemsets.select(ITEMSET).distinct()
-    common = (probes.select(ITEMSET, F.explode(ITEMSET).alias(ITEM)).join(bitmaps, ITEM)
-              .groupBy(ITEMSET, "block").agg(F.bitmap_and_agg("baskets").alias("baskets"), F.count(F.lit(1)).alias("_n"))
-              .where(F.col("_n") == F.size(ITEMSET)))
-    counts = common.groupBy(ITEMSET).agg(F.sum(F.bitmap_count("baskets")).alias("_n"))
-    return probes.join(counts, ITEMSET, "left").select(
+    probes = materialize(itemsets.select(ITEMSET).distinct().withColumn("_set", F.monotonically_increasing_id()))
+    parts = max(1, -(-probes.count() // PART_ITEMSETS))
+    dealt = probes.where(F.size(ITEMSET) > 0).withColumn("_part", F.pmod(F.xxhash64("_set"), F.lit(parts)))
+    asked = dealt.crossJoin(F.broadcast(bitmaps.select("block").distinct())).groupBy("_part", "block")
+    needed = dealt.select("_part", F.explode(ITEMSET).alias(ITEM)).distinct()
+    held = (needed.join(bitmaps, ITEM).select(F.col("_part").alias("_to"), F.col("block").alias("_of"), ITEM, "baskets")
+            .groupBy("_to", "_of"))
+    counts = (asked.cogroup(held).applyInPandas(_count_common, "_set long, _n long")
+              .groupBy("_set").agg(F.sum("_n").alias("_n")))
+    return probes.join(counts, "_set", "left").select(
         ITEMSET, F.size(ITEMSET).cast("long").alias("k"), F.coalesce("_n", F.lit(0)).cast("long").alias(SUPPORT))
 
 

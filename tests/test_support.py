@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from basketlab.operators import baskets as B
 from basketlab.operators import support as S
+from basketlab.session import materialize
 
 
 def _pairs(spark, baskets):
@@ -109,3 +110,29 @@ def test_rank_chunks_follow_code_point_order(spark):
     got = {r.basket_id: r.chunk_id for r in B.chunk_by_rank(pairs, 2).collect()}
     order = sorted(got)
     assert [got[k] for k in order] == [i % 2 for i in range(len(order))]
+
+
+def _bytes_shuffled(plan):
+    """Bytes of the rows that the exchanges of an executed plan sent."""
+    children = plan.children()
+    own = plan.metrics().get("dataSize")
+    return (own.get().value() if plan.nodeName() == "Exchange" else 0) + sum(_bytes_shuffled(children.apply(i)) for i in range(children.size()))
+
+
+def test_bitmaps_are_not_sent_for_each_itemset(spark):
+    items = [f"i{i:02d}" for i in range(24)]
+    pairs = spark.createDataFrame([(b, x) for b in range(60) for i, x in enumerate(items) if (b + i) % 3], "basket_id long, item string")
+    triples = list(itertools.combinations(range(24), 3))
+    itemsets = spark.createDataFrame([([items[i] for i in t],) for t in triples], "itemset array<string>")
+    bitmaps = materialize(S.basket_bitmaps(pairs))
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        counts = S.count_support_by_bitmaps(bitmaps, itemsets)
+        found = {tuple(r.itemset): r.support for r in counts.collect()}
+        sent = _bytes_shuffled(counts._jdf.queryExecution().executedPlan())
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    assert found == {tuple(items[i] for i in t): sum(all((b + i) % 3 for i in t) for b in range(60)) for t in triples}
+    # 2,024 itemsets of three items with 4 KB each would be 24 MB.
+    assert 0 < sent < 2_000_000
