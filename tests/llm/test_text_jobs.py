@@ -100,6 +100,26 @@ def test_no_task_sorts_all_that_stands_around_a_common_phrase(spark, monkeypatch
     assert {r.doc_id: bytes(r.kept).decode() for r in kept} == dict(rows)
 
 
+def test_whole_copies_are_found_without_sorting(spark, monkeypatch):
+    def never(contexts, order):
+        raise AssertionError("these contexts stood earlier as a whole")
+
+    monkeypatch.setattr(repeats, "_repeated", never)
+    rng = random.Random(6)
+    texts = [f"{rng.getrandbits(4000):x}" for _ in range(5)]
+    kept = repeats.remove_repeats(spark.createDataFrame(list(enumerate(texts * 3)), "doc_id long, text string")).collect()
+    assert {r.doc_id: bytes(r.kept).decode() for r in kept} == dict(enumerate(texts + [""] * 10))
+
+
+def test_copies_do_not_crowd_the_task_of_their_anchors(spark):
+    rng = random.Random(7)
+    text = f"{rng.getrandbits(2400):x}"
+    rows = [(i, 0, text) for i in (None, *range(400))]
+    places = repeats._places(spark.createDataFrame(rows, "id long, digest long, text string").coalesce(1))
+    assert places.where("not later").groupBy("anchor").count().agg(F.max("count")).first()[0] == 1
+    assert places.where("not later and id is not null").isEmpty()
+
+
 def test_removed_lines_equal_brute_force(docs, texts):
     seen, expected = [], {}
     for i, text in enumerate(texts):
