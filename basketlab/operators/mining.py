@@ -44,9 +44,6 @@ CODE = "item_code"
 # they hold int item codes and ``codes`` maps each item to its code.
 Keep = Callable[[DataFrame, int, "DataFrame | None"], DataFrame]
 
-# count(occurrences, columns) -> a row (columns..., support) for each itemset.
-Count = Callable[[DataFrame, list[str]], DataFrame]
-
 
 def count_rows(occurrences: DataFrame, columns: list[str]) -> DataFrame:
     """In how many baskets each itemset occurs."""
@@ -72,11 +69,6 @@ def _store(df: DataFrame) -> tuple[DataFrame, int]:
     return out, out.count()
 
 
-def named(itemsets: DataFrame, codes: DataFrame, n_codes: int, others: list[str]) -> DataFrame:
-    """Itemsets of item codes by name, with the columns ``others``."""
-    return _decode(itemsets.select(*others, ITEMSET, F.size(ITEMSET).cast("long").alias("k"), SUPPORT), codes, n_codes, others)
-
-
 def reaching(support, group_cols: list[str] | tuple[str, ...] = ()) -> Keep:
     """Keep rows reaching a constant support or a per-group threshold table."""
     if isinstance(support, int):
@@ -152,8 +144,7 @@ class Search:
 
 
 def search(pairs: DataFrame, keep: Keep, group_cols: list[str] | tuple[str, ...] = (),
-           max_size: int | None = None, order_col: str | None = None, ordered: bool = False,
-           count: Count = count_rows) -> Search:
+           max_size: int | None = None, order_col: str | None = None, ordered: bool = False) -> Search:
     """Run the level-wise search; ``keep`` decides which counted itemsets survive.
 
     ``pairs`` holds ``(group..., basket_id, item)``; duplicates are removed
@@ -161,7 +152,7 @@ def search(pairs: DataFrame, keep: Keep, group_cols: list[str] | tuple[str, ...]
     basket, and a basket holds an itemset from its last item's place on (``_at``
     in ``holders``). If also ``ordered``, itemsets are sequences: an item is only
     appended to those that stand strictly before it, and items at equal places
-    are in no order. ``count`` may count occurrences by their place.
+    are in no order.
 
     After level 1 the surviving items are replaced by int codes and baskets
     by long keys, so every later join, aggregate and checkpoint works on
@@ -178,7 +169,7 @@ def search(pairs: DataFrame, keep: Keep, group_cols: list[str] | tuple[str, ...]
         occ1_all, place = known.groupBy(*g, BASKET, item).agg(F.min(order_col).alias("_at")), [F.col("_at")]
 
     # Level 1: count each item once per basket.
-    c1 = count(occ1_all, [*g, ITEM]).select(*g, F.array(ITEM).alias(ITEMSET), SUPPORT)
+    c1 = count_rows(occ1_all, [*g, ITEM]).select(*g, F.array(ITEM).alias(ITEMSET), SUPPORT)
     l1, n1 = _store(keep(c1, 1, None))
     if n1 == 0:
         return Search(_empty_itemsets(occ1_all, g), g, ordered)
@@ -211,7 +202,7 @@ def search(pairs: DataFrame, keep: Keep, group_cols: list[str] | tuple[str, ...]
             .select(*keys, "a", "b", *[F.greatest("at_a", "at_b").alias("_at") for _ in place]))
     if max_size != 2:
         ext2 = ext2.persist(StorageLevel.MEMORY_AND_DISK)  # counted and then filtered
-    c2 = count(ext2, [*g, "a", "b"]).select(*g, F.array("a", "b").alias(ITEMSET), SUPPORT)
+    c2 = count_rows(ext2, [*g, "a", "b"]).select(*g, F.array("a", "b").alias(ITEMSET), SUPPORT)
     l2, n2 = _store(keep(c2, 2, codes))
     if n2 > 0:
         found.levels.append(l2.withColumn("k", F.lit(2).cast("long")))
@@ -239,7 +230,7 @@ def search(pairs: DataFrame, keep: Keep, group_cols: list[str] | tuple[str, ...]
                            F.col("_next").alias("_last"), *[F.greatest("_at", "_next_at").alias("_at") for _ in place]))
             # Counted and then filtered: keep it instead of joining twice.
             ext = ext.persist(StorageLevel.MEMORY_AND_DISK)
-            counts = count(ext, [*g, ITEMSET])
+            counts = count_rows(ext, [*g, ITEMSET])
             lk, nk = _store(keep(counts, k + 1, codes))
             if nk == 0:
                 release(ext)

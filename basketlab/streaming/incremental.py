@@ -1,6 +1,6 @@
 """Daily batch jobs over arriving rows, grouped by the UTC date of ``ingest_ts``.
 
-A store holds a log, whose rows say on which day they were added, and a table with a row
+A store holds a log, whose rows say on which days they hold, and a table with a row
 for each committed day. A run writes one folder of the log, named after the last committed
 day, then commits its days. If it stops before that, the next run writes the same folder
 again, so a day is never applied in part. A run a day makes a folder a day; catching up on
@@ -10,7 +10,6 @@ many days takes one pass over the rows and adds the same rows.
 from __future__ import annotations
 
 import datetime as dt
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -19,11 +18,13 @@ from basketlab.functions.itemsets import ceil_div
 from basketlab.functions.time import utc_date
 from basketlab.operators import baskets as B
 from basketlab.operators import mining as M
-from basketlab.session import join_bounded, materialize
+from basketlab.operators.dated import frequent_by_day
+from basketlab.session import materialize
 
 DAY = "batch_date"
 BASKETS_DDL = "user_id string, items array<string>"
 ITEMSETS_DDL = "itemset array<string>, k bigint, support bigint"
+LOG_DDL = f"{ITEMSETS_DDL}, supports array<struct<day: date, support: bigint>>, {DAY} date"
 SO_FAR = (Window.unboundedPreceding, Window.currentRow)
 
 
@@ -54,8 +55,7 @@ def _log(spark: SparkSession, store_dir: str, ddl: str, last: dt.date | None) ->
 
 def _write_days(rows: DataFrame, days: DataFrame, store_dir: str, last: dt.date | None) -> None:
     """Add the rows of the days after ``last``, in place of what a stopped run left, then commit the ``days``."""
-    (rows.repartitionByRange(DAY).sortWithinPartitions(DAY).write.mode("overwrite")
-     .parquet(f"{store_dir}/log/after={last or 'start'}"))
+    rows.write.mode("overwrite").parquet(f"{store_dir}/log/after={last or 'start'}")
     days.coalesce(1).write.mode("append").parquet(f"{store_dir}/commits")
 
 
@@ -85,7 +85,8 @@ def upsert_basket_batches(spark: SparkSession, rows: DataFrame, store_dir: str,
     if not days.isEmpty():
         new = first_days(rows.join(F.broadcast(days), utc_date("ingest_ts") == days[DAY], "left_semi"))
         known = stored_pairs(spark, store_dir, last)
-        _write_days(new.join(known, ["user_id", "business_id"], "left_anti"), days.withColumn("threshold", F.lit(None).cast("long")), store_dir, last)
+        new = new.join(known, ["user_id", "business_id"], "left_anti").repartitionByRange(DAY).sortWithinPartitions(DAY)
+        _write_days(new, days.withColumn("threshold", F.lit(None).cast("long")), store_dir, last)
     return stored_baskets(spark, store_dir)
 
 
@@ -135,9 +136,8 @@ def refresh_itemset_batches(spark: SparkSession, rows: DataFrame, store_dir: str
 
     An itemset is frequent after a day if max(``minimum``, N / ``divisor``) of the N baskets so
     far hold it. One search answers all days: each basket holds an itemset from the day
-    its last item arrived, and an itemset stays in the search if it was frequent on any day;
-    then its subsets were, too. A day adds the new supports of the itemsets that more baskets
-    hold since then. Returns the result after the last day.
+    its last item arrived. A run adds a row for each itemset that was frequent on one of its
+    days, with its supports after them. Returns the result after the last day.
     """
     last, days = _pending(spark, rows, store_dir, until)
     if days.isEmpty():
@@ -146,30 +146,9 @@ def refresh_itemset_batches(spark: SparkSession, rows: DataFrame, store_dir: str
     dated = rows.where(utc_date("ingest_ts") <= F.lit(newest))
     first = materialize(first_days(dated))
     every = dated.select(utc_date("ingest_ts").alias(DAY)).distinct()
-    needed = materialize(_thresholds(first, every, divisor, minimum))
-    n_days = needed.count()
-
-    def running(occurrences: DataFrame, columns: list[str]) -> DataFrame:
-        """The support of each itemset after each day on which it rose."""
-        rises = occurrences.groupBy(*columns, "_at").agg(F.count(F.lit(1)).alias("n"))
-        return rises.withColumn(M.SUPPORT, F.sum("n").over(Window.partitionBy(*columns).orderBy("_at").rowsBetween(*SO_FAR)))
-
-    def on_any_day(occurrences: DataFrame, columns: list[str]) -> DataFrame:
-        # Thresholds never fall, so an itemset that is ever frequent is so on a day on which it rose.
-        often = running(occurrences, columns).where(F.col(M.SUPPORT) >= minimum)
-        dated = join_bounded(often, needed.withColumnRenamed(DAY, "_at"), "_at", "inner", n_days)
-        return (dated.groupBy(*columns).agg(F.max(M.SUPPORT).alias(M.SUPPORT), F.max(F.col(M.SUPPORT) >= F.col("threshold")).alias("reached"))
-                .where("reached").drop("reached"))
-
+    needed = materialize(_thresholds(first, every, divisor, minimum).join(days, DAY, "left_semi"))
     pairs = first.select(F.col("user_id").alias(B.BASKET), F.col("business_id").alias(B.ITEM), DAY)
-    found = M.search(pairs, lambda counts, k, codes: counts, order_col=DAY, count=on_any_day)
-    if found.codes is None:
-        log = spark.createDataFrame([], f"{ITEMSETS_DDL}, {DAY} date")
-    else:
-        holders = reduce(DataFrame.unionByName, [h.select(M.ITEMSET, "_at") for h in found.holders])
-        rises = running(holders, [M.ITEMSET]).withColumnRenamed("_at", DAY).join(F.broadcast(days), DAY, "left_semi")
-        log = M.named(rises, found.codes, found.n_codes, [DAY])
-    _write_days(log.select(M.ITEMSET, "k", M.SUPPORT, DAY), needed.join(days, DAY, "left_semi"), store_dir, last)
+    _write_days(frequent_by_day(pairs, DAY, needed), needed, store_dir, last)
     return stored_itemsets(spark, store_dir)
 
 
@@ -180,6 +159,10 @@ def stored_itemsets(spark: SparkSession, store_dir: str, day: dt.date | None = N
     last = known.orderBy(F.desc(DAY)).first()
     if last is None:
         return spark.createDataFrame([], ITEMSETS_DDL)
-    # Supports only rise, so the latest is the largest.
-    held = _log(spark, store_dir, ITEMSETS_DDL, last[DAY]).groupBy(M.ITEMSET, "k").agg(F.max(M.SUPPORT).alias(M.SUPPORT))
+    log = spark.read.schema(LOG_DDL).parquet(f"{store_dir}/log")
+    # Stores may hold rows of a single day, as they were written before.
+    supports = F.coalesce("supports", F.array(F.struct(F.col(DAY).alias("day"), M.SUPPORT)))
+    # A stopped run may have left later days. Supports only rise, so the latest is the largest.
+    latest = F.array_max(F.transform(F.filter(supports, lambda s: s["day"] <= F.lit(last[DAY])), lambda s: s[M.SUPPORT]))
+    held = log.select(M.ITEMSET, "k", latest.alias(M.SUPPORT)).groupBy(M.ITEMSET, "k").agg(F.max(M.SUPPORT).alias(M.SUPPORT))
     return held.where(F.col(M.SUPPORT) >= last.threshold)
