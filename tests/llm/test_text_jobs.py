@@ -189,6 +189,36 @@ def test_near_duplicates_are_found(spark):
     assert all(g // 8 == i // 8 for i, g in group.items())
 
 
+def test_only_pairs_that_cannot_be_similar_are_ruled_out(spark):
+    """Parities keep every pair of a similarity of 0.8, and few of those below 0.7."""
+    rng = random.Random(3)
+    words = [rng.choice(WORDS) for _ in range(150)]
+    texts = []
+    for _ in range(60):
+        own = list(words)
+        for _ in range(rng.randint(0, 8)):
+            own[rng.randrange(len(own))] = f"w{rng.random()}"
+        texts.append(" ".join(own))
+    rarity = near_duplicates.Rarity(np.zeros(0, np.uint64), np.zeros(0))
+    sketches = near_duplicates._samples(texts, rarity).view(np.int64)[:, near_duplicates.BANDS + 2:].tolist()
+    runs = [{tuple(w[i:i + 5]) for i in range(len(w) - 4)} for w in map(str.split, texts)]
+    rows = spark.createDataFrame([(i, (s[0], s[1:])) for i, s in enumerate(sketches)],
+                                 "id int, sketch struct<weight: long, parities: array<long>>")
+    pairs = rows.toDF("a", "one").join(rows.toDF("b", "other"), F.col("a") < F.col("b"))
+    kept = {(r.a, r.b) for r in pairs.where(near_duplicates._differ_little("one", "other", 0.8)).select("a", "b").collect()}
+    similarity = {(i, j): len(runs[i] & runs[j]) / len(runs[i] | runs[j]) for j in range(60) for i in range(j)}
+    near, far = ({p for p, s in similarity.items() if test(s)} for test in (lambda s: s >= 0.8, lambda s: s < 0.7))
+    assert len(near) > 100 and near <= kept
+    assert len(far) > 100 and len(far & kept) < len(far) / 20
+
+
+def test_estimated_sizes_stay_small_while_groups_are_found(spark):
+    links = spark.createDataFrame([(f"{i:03}", f"{i + 1:03}") for i in range(40)], "a string, b string")
+    groups = near_duplicates.components(links)
+    assert {r.group for r in groups.collect()} == {"000"} and groups.count() == 41
+    assert groups._jdf.queryExecution().optimizedPlan().stats().sizeInBytes().bit_length() < 64
+
+
 def test_columns_with_the_names_used_inside_are_kept(spark, texts):
     rows = spark.createDataFrame([(i, t, i, "d", "g", 1, "t") for i, t in enumerate(texts)],
                                  "doc_id long, text string, _id long, _digest string, _gone string, _stays int, _text string")
